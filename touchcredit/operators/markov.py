@@ -32,6 +32,7 @@ from touchcredit.functions.channels import CONVERSION, NULL_STATE, START
 from touchcredit.functions.rounding import half_up_ratio, hundredths
 from touchcredit.operators.journeys import journey_summary, resolved_touches, terminal_state
 from touchcredit.operators.touch import MARKOV_CHAIN
+from touchcredit.session import work_root
 
 # The solvers run inside Python workers; shipping this module's functions by
 # value means executors need numpy and pandas but not this package.
@@ -145,6 +146,7 @@ def scenario_edges(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     their probability kept (no renormalisation).
     """
     by = list(by)
+    matrix = settle(matrix)
     scenarios = channel_states(matrix, by)
     n_scenarios = scenarios.count()
     side = F.broadcast(scenarios) if n_scenarios <= MAX_BROADCAST_SCENARIOS else scenarios
@@ -163,6 +165,16 @@ def scenario_edges(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return full.unionByName(removed)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialise a small derived table once (reliable checkpoint in the shared folder).
+
+    The matrix is counted once from all touches; the scenario size check and
+    the solve then both read the checkpoint instead of recounting the hops.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def transition_graph_removed(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adjacency lists of each channel-removed graph (edges by end_state, then probability, descending)."""
     edges = scenario_edges(matrix, by).where(F.col("removed_channel").isNotNull())
