@@ -96,7 +96,7 @@ def spend_report(store: TableStore, campaigns: DataFrame, touches: DataFrame,
 
 def insert_campaign(store: TableStore, campaigns: DataFrame | None, campaign_id: str = "cmp-default",
                     budget: float = 10000.0, channels: tuple[str, ...] = DEFAULT_SPLIT,
-                    start: _dt.datetime = _dt.datetime(2025, 9, 1)) -> DataFrame:
+                    start: _dt.datetime = _dt.datetime(2025, 9, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     """Create the typed campaign table, append existing campaigns, then one evenly split campaign."""
     spark = store.spark
     store.create_empty(AD_SPEND, CAMPAIGN_SCHEMA)

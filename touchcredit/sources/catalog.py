@@ -88,7 +88,7 @@ class TableStore:
         return -1 if row is None or row["v"] is None else int(row["v"])
 
     def _record(self, name: str, version: int, operation: str, num_rows: int) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         row = self.spark.createDataFrame([(name, version, operation, num_rows, now)], HISTORY_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.history_path)
 
