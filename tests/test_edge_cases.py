@@ -95,3 +95,12 @@ def test_absorbing_matches_conversion_rate(spark):
     s = J.journey_summary(tp).collect()
     assert p[None] == pytest.approx(sum(1 for r in s if r.conversion == 1) / len(s), abs=1e-12)
     assert all(v <= p[None] + 1e-12 for v in p.values())
+
+
+def test_hops_across_hour_buckets(spark):
+    rows = [("u", dt.datetime(2024, 1, 1, h, m), "i", c, 0)
+            for h, m, c in [(9, 0, "A"), (9, 30, "B"), (10, 5, "B"), (12, 0, "C"), (12, 0, "C")]]
+    rows += [("u", None, "i", "Z", 0), ("v", dt.datetime(2024, 1, 1, 9), "i", "A", 1)]
+    got = {(r.start_state, r.end_state): r.cnt for r in M.transition_counts(touches(spark, rows)).collect()}
+    assert got == {("Start", "Z"): 1, ("Z", "A"): 1, ("A", "B"): 1, ("B", "B"): 1, ("B", "C"): 1,
+                   ("C", "C"): 1, ("C", "Null"): 1, ("Start", "A"): 1, ("A", "Conversion"): 1}

@@ -6,8 +6,8 @@ channel at a time (edges out of it dropped, edges into it sent to ``Null``)
 and comparing the probability of reaching ``Conversion`` from ``Start`` gives
 each channel's removal effect, normalised into a share.
 
-Only the hop counting touches event-sized data.  It is a window over the
-touches of each journey (after identical touches are collapsed), so the
+Only the hop counting touches event-sized data.  It orders touches with
+windows per (journey, hour) after identical touches are collapsed, and the
 result has at most (C + 1)^2 edges for C channels.  The C + 1 removal
 scenarios are solved in parallel, one scenario per group of
 ``applyInPandas``; each group holds one scenario's edge list, never data rows.
@@ -74,24 +74,42 @@ def transition_counts(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
     """Hop counts per (by..., start_state, end_state).
 
     Identical touches are collapsed first (map-side), so bursts of equal
-    touches cost one row each; the copies come back as self-loops.
+    touches cost one row each; the copies come back as self-loops.  The
+    ordering windows run per (journey, hour of time) rather than per
+    journey, so a journey holding a large share of all touches is spread over
+    many tasks.  Hops that cross an hour boundary are recovered from the first
+    and last touch of each hour with a window over those few rows per journey.
     """
     keys, by = list(keys), list(by)
     t = touchpoints if resolved else resolved_touches(touchpoints, keys)
     distinct = (t.where(F.col("channel").isNotNull())
                 .groupBy(*keys, "time", "conversion", "channel")
-                .agg(F.count(F.lit(1)).alias("n")))
-    w = _touch_window(keys)
-    entered = distinct.select(*keys, F.coalesce(F.lag("channel").over(w), F.lit(START)).alias("start_state"),
-                              F.col("channel").alias("end_state"), F.lit(1).cast("long").alias("cnt"))
-    loops = (distinct.where(F.col("n") > 1)
+                .agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("bucket", F.date_trunc("hour", "time")))
+    w_in = _touch_window([*keys, "bucket"])
+    marked = distinct.select(*keys, "bucket", "time", "conversion", "channel", "n",
+                             F.lag("channel").over(w_in).alias("prev"),
+                             F.lead("channel").over(w_in).alias("next"))
+    inner = (marked.where(F.col("prev").isNotNull())
+             .select(*keys, F.col("prev").alias("start_state"), F.col("channel").alias("end_state"),
+                     F.lit(1).cast("long").alias("cnt")))
+    loops = (marked.where(F.col("n") > 1)
              .select(*keys, F.col("channel").alias("start_state"), F.col("channel").alias("end_state"),
                      (F.col("n") - 1).alias("cnt")))
+    edges = marked.where(F.col("prev").isNull() | F.col("next").isNull()).select(
+        *keys, "bucket", "channel", F.col("prev").isNull().alias("is_first"),
+        F.col("next").isNull().alias("is_last"))
+    w_edges = Window.partitionBy(*keys).orderBy(F.col("bucket").asc_nulls_first(), F.col("is_last").asc())
+    entered = (edges.select(*keys, "is_first", "channel",
+                            F.coalesce(F.lag("channel").over(w_edges), F.lit(START)).alias("before"))
+               .where(F.col("is_first"))
+               .select(*keys, F.col("before").alias("start_state"), F.col("channel").alias("end_state"),
+                       F.lit(1).cast("long").alias("cnt")))
     summary = journey_summary(t, keys, resolved=True)
     ends = summary.select(*keys, F.coalesce("last_interaction", F.lit(START)).alias("start_state"),
                           terminal_state(F.col("conversion")).alias("end_state"),
                           F.lit(1).cast("long").alias("cnt"))
-    hops = entered.unionByName(loops).unionByName(ends)
+    hops = inner.unionByName(loops).unionByName(entered).unionByName(ends)
     return hops.groupBy(*by, "start_state", "end_state").agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
