@@ -104,3 +104,16 @@ def test_hops_across_hour_buckets(spark):
     got = {(r.start_state, r.end_state): r.cnt for r in M.transition_counts(touches(spark, rows)).collect()}
     assert got == {("Start", "Z"): 1, ("Z", "A"): 1, ("A", "B"): 1, ("B", "B"): 1, ("B", "C"): 1,
                    ("C", "C"): 1, ("C", "Null"): 1, ("Start", "A"): 1, ("A", "Conversion"): 1}
+
+
+def test_visit_order_across_hours(spark):
+    rows = [("u", dt.datetime(2024, 1, 1, 9, 0), "i", "A", 0), ("u", dt.datetime(2024, 1, 1, 9, 0), "i", "B", 0),
+            ("u", dt.datetime(2024, 1, 1, 9, 10), "i", "A", 0), ("u", dt.datetime(2024, 1, 1, 11), "i", "A", 0),
+            ("u", None, "i", "A", 0), (None, dt.datetime(2024, 1, 1, 8), "i", "A", 0),
+            (None, None, "i", "A", 0)]
+    got = {(r.uid, r.time): r.visit_order for r in J.visit_order(touches(spark, rows)).collect()}
+    assert got[("u", None)] == 1
+    assert got[("u", dt.datetime(2024, 1, 1, 9, 0))] == 2
+    assert got[("u", dt.datetime(2024, 1, 1, 9, 10))] == 3
+    assert got[("u", dt.datetime(2024, 1, 1, 11))] == 4
+    assert (got[(None, None)], got[(None, dt.datetime(2024, 1, 1, 8))]) == (1, 2)

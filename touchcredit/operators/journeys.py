@@ -41,11 +41,26 @@ def visit_order(touchpoints: DataFrame) -> DataFrame:
     """Every touchpoint row with ``visit_order``: dense rank of ``time`` within ``uid``.
 
     Equal times share a rank, NULL time ranks first, NULL uids form one group.
+    The rank is computed per (uid, hour of time) and offset by the number of
+    distinct times in the user's earlier hours, so a user with a large share
+    of all rows is ranked by many tasks; the offsets come from a window over
+    one row per (uid, hour).
     """
-    w = Window.partitionBy("uid").orderBy(F.col("time").asc_nulls_first())
-    return touchpoints.select("uid", "time", "interaction", "channel",
+    rows = touchpoints.select("uid", "time", "interaction", "channel",
                               F.col("conversion").cast("int").alias("conversion"),
-                              F.dense_rank().over(w).cast("int").alias("visit_order"))
+                              F.date_trunc("hour", "time").alias("bucket"))
+    w_in = Window.partitionBy("uid", "bucket").orderBy(F.col("time").asc_nulls_first())
+    ranked = rows.withColumn("local_rank", F.dense_rank().over(w_in))
+    per_bucket = rows.groupBy("uid", "bucket").agg(
+        F.when(F.col("bucket").isNull(), F.lit(1)).otherwise(F.countDistinct("time")).alias("times"))
+    w_b = (Window.partitionBy("uid").orderBy(F.col("bucket").asc_nulls_first())
+           .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_bucket.select(F.col("uid").alias("o_uid"), F.col("bucket").alias("o_bucket"),
+                                F.coalesce(F.sum("times").over(w_b), F.lit(0)).alias("offset"))
+    joined = ranked.join(offsets, ranked["uid"].eqNullSafe(offsets["o_uid"])
+                         & ranked["bucket"].eqNullSafe(offsets["o_bucket"]), "inner")
+    return joined.select("uid", "time", "interaction", "channel", "conversion",
+                         (F.col("offset") + F.col("local_rank")).cast("int").alias("visit_order"))
 
 
 def terminal_state(conversion: Column) -> Column:
