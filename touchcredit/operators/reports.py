@@ -118,8 +118,13 @@ def long_journey_users(touchpoints: DataFrame, threshold: int = 200) -> DataFram
         .where(F.col("touches") >= threshold))
 
 
-def approx_distinct_users_by_channel_day(touchpoints: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (UTC date, resolved channel)."""
+def approx_distinct_users_by_channel_day(touchpoints: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per (UTC date, resolved channel).
+
+    The sketch keeps a fixed register array per group (about 2^17 registers at
+    the default error), so memory is bounded per group however many users it sees;
+    the tight error keeps small groups, where linear counting applies, close to exact.
+    """
     t = touchpoints.where(F.col("time").isNotNull() & F.col("uid").isNotNull())
     return t.groupBy(F.to_date("time").alias("date"), resolve_channel("channel").alias("channel")).agg(
         F.approx_count_distinct("uid", rsd).cast("double").alias("users"))
