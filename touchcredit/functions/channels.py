@@ -19,7 +19,7 @@ SPACE_CHARS = " \t\r\n"
 def strip_space(col: Column | str) -> Column:
     """Remove spaces, tabs, CR and LF from both ends (nothing else)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c, F.lit(SPACE_CHARS))
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def resolve_channel(col: Column | str) -> Column:

@@ -74,5 +74,16 @@ def read_attribution_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "attribution_snapshot"), ATTRIBUTION_SCHEMA)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer partitions.
+
+    Line parsing is regex work per row; a feed stored in a few large files
+    would otherwise parse in a few tasks.  Spark sorts before a round-robin
+    repartition, so a retried task gets the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_touch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, "touch_feed"), FEED_SCHEMA)
+    return spread(read_parquet(spark, table_path(data_dir, "touch_feed"), FEED_SCHEMA))
