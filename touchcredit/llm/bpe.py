@@ -188,21 +188,35 @@ def encode(path: str, text: str | None) -> np.ndarray:
     return np.frombuffer(load(path)[1].join(text), "<u4")
 
 
-def add_token_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, token_ids array<int>, decoded string) for every row of ``docs``, in any order."""
+def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """The columns of ``docs`` with ``token_ids`` in place of ``text``; a null text has no ids."""
     path = vocabulary_path(path)
+    others = docs.drop("text", "token_ids")
 
     def run(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [encode(path, t) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
-                     pa.array([load(path)[0].decode(i) for i in ids], pa.string())], ["doc_id", "token_ids", "decoded"])
+                ids = [encode(path, t.as_py()).astype(np.int32) for t in part.column(0)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(ids, pa.list_(pa.int32()))],
+                                                 [*part.schema.names[1:], "token_ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids array<int>, decoded string")
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others.schema)
+    return docs.select("text", *others.columns).mapInArrow(run, f"{kinds}token_ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
+    """The columns of ``encoded`` with ``text``, the decoded ids, in place of ``token_ids``."""
+    path = vocabulary_path(path)
+    others = encoded.drop("token_ids", "text")
+
+    def run(batches):
+        for batch in batches:
+            texts = [load(path)[0].decode(np.array(ids.as_py() or [], np.int64)) for ids in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], [*batch.schema.names[1:], "text"])
+
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others.schema)
+    return encoded.select("token_ids", *others.columns).mapInArrow(run, f"{kinds}text string")
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

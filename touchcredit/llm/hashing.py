@@ -32,17 +32,19 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each run of bytes other than ASCII white space, in order."""
-    data = np.frombuffer(text, np.uint8)
-    if not len(data):
-        return np.zeros(0, U)
-    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
+def run_hashes(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of each run of bytes outside ``gap``, a table of 256 flags."""
+    edges = np.flatnonzero(np.diff(gap[data], prepend=True, append=True))
     start, end = edges[::2], edges[1::2]
     up, down = _powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, U)
     np.cumsum(BYTE[data] * up[:len(data)], out=total[1:])
-    return mixed((total[end] - total[start]) * down[start])
+    return mixed((total[end] - total[start]) * down[start]), start, end
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash for each run of bytes other than ASCII white space, in order."""
+    return run_hashes(np.frombuffer(text, np.uint8), SPACE)[0]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -163,6 +163,18 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a language at all: those that are not ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            yield batch.filter(pa.array([shared.value.identify(t.as_py())[0] != UNKNOWN for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
