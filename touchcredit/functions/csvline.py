@@ -26,7 +26,7 @@ INT_PATTERN = r"^[+-]?\d+$"
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def drop_byte_order_mark(line: Column) -> Column:

@@ -8,9 +8,8 @@ each channel's removal effect, normalised into a share.
 
 Only the hop counting touches event-sized data.  It orders touches with
 windows per (journey, hour) after identical touches are collapsed, and the
-result has at most (C + 1)^2 edges for C channels.  The C + 1 removal
-scenarios are solved in parallel, one scenario per group of
-``applyInPandas``; each group holds one scenario's edge list, never data rows.
+result has at most (C + 1)^2 edges for C channels.  Each graph's edge list, never
+data rows, goes to one task that solves it in full and with each channel removed.
 
 Every operator accepts ``by``: extra key columns (such as a week) that split
 the graph into independent graphs fitted side by side.
@@ -32,7 +31,7 @@ from touchcredit.functions.channels import CONVERSION, NULL_STATE, START
 from touchcredit.functions.rounding import half_up_ratio, hundredths
 from touchcredit.operators.journeys import journey_summary, resolved_touches, terminal_state
 from touchcredit.operators.touch import MARKOV_CHAIN
-from touchcredit.session import work_root
+from touchcredit.session import settle
 
 # The solvers run inside Python workers; shipping this module's functions by
 # value means executors need numpy and pandas but not this package.
@@ -41,10 +40,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEPTH_FIRST = "depth_first"
 ABSORBING = "absorbing"
 
-# Scenario lists up to this many rows are broadcast to the edge lists; a
-# larger vocabulary of channels falls back to a shuffled product.
-MAX_BROADCAST_SCENARIOS = 20000
-
 
 def _touch_window(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy(F.col("time").asc_nulls_first(),
@@ -127,13 +122,15 @@ def matrix_check(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.round(F.sum("transition_probability"), 2).alias("total_probability")))
 
 
-def matrix_wide(matrix: DataFrame, states: Sequence[str] | None = None) -> DataFrame:
-    """Start-by-end grid; pairs never observed stay NULL rather than 0."""
-    if states is None:
-        pivot = matrix.groupBy("start_state").pivot("end_state")
-    else:
-        pivot = matrix.groupBy("start_state").pivot("end_state", list(states))
-    return pivot.agg(F.first("transition_probability"))
+def matrix_wide(matrix: DataFrame) -> DataFrame:
+    """One row per start state with its probabilities by end state, a map.
+
+    Channel names are data, so they are keys and not column names: names that differ only in case stay
+    apart, and any number of them fits.  Pairs never observed are absent.
+    """
+    cell = F.struct("end_state", "transition_probability")
+    return matrix.groupBy("start_state").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(cell))).alias("probability_by_end_state"))
 
 
 def _edges_sorted(df: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -165,34 +162,19 @@ def scenario_edges(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     matrix = settle(matrix)
-    scenarios = channel_states(matrix, by)
-    n_scenarios = scenarios.count()
-    side = F.broadcast(scenarios) if n_scenarios <= MAX_BROADCAST_SCENARIOS else scenarios
-    m = matrix.alias("m")
-    cond = F.col("m.start_state") != F.col("s.removed_channel")
-    for c in by:
-        cond = cond & (F.col(f"m.{c}") == F.col(f"s.{c}"))
-    removed = (m.join(side.alias("s"), cond, "inner")
-               .select(*[F.col(f"m.{c}").alias(c) for c in by], F.col("s.removed_channel"),
-                       F.col("m.start_state"),
-                       F.when(F.col("m.end_state") == F.col("s.removed_channel"), F.lit(NULL_STATE))
-                       .otherwise(F.col("m.end_state")).alias("end_state"),
-                       F.col("m.transition_probability")))
+    # A graph's channels are gathered once, in one row per graph.
+    removable = channel_states(matrix, by).groupBy(*by).agg(F.collect_list("removed_channel").alias("channels"))
+    edges = matrix.join(removable, by) if by else matrix.join(removable, F.lit(True))
+    removed = (edges.select("*", F.explode("channels").alias("removed_channel"))
+               .where(F.col("start_state") != F.col("removed_channel"))
+               .select(*by, "removed_channel", "start_state",
+                       F.when(F.col("end_state") == F.col("removed_channel"), F.lit(NULL_STATE))
+                       .otherwise(F.col("end_state")).alias("end_state"), "transition_probability"))
     full = matrix.select(*by, F.lit(None).cast("string").alias("removed_channel"),
                          "start_state", "end_state", "transition_probability")
     return full.unionByName(removed)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Materialise a small derived table once (reliable checkpoint in the shared folder).
-
-    The matrix is counted once from all touches; the scenario size check and
-    the solve then both read the checkpoint instead of recounting the hops.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def transition_graph_removed(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adjacency lists of each channel-removed graph (edges by end_state, then probability, descending)."""
     edges = scenario_edges(matrix, by).where(F.col("removed_channel").isNotNull())
@@ -245,11 +227,29 @@ def depth_first_value(adjacency: dict[str, list[tuple[str, float]]], start: str
     return cache[start]
 
 
-def absorbing_value(adjacency: dict[str, list[tuple[str, float]]], start: str = START) -> float:
-    """Probability of absorption in Conversion from ``start``.
+Adjacency = dict[str, list[tuple[str, float]]]
 
-    Solves (I - Q) v = r over the transient states that can reach Conversion;
-    every other state is worth 0, which also keeps I - Q non-singular.
+
+def without(adjacency: Adjacency, channel: str) -> Adjacency:
+    """The graph with a channel removed: its edges dropped, edges into it ending in Null."""
+    redirected = {s: [(NULL_STATE if t == channel else t, p) for t, p in edges]
+                  for s, edges in adjacency.items() if s != channel}
+    for edges in redirected.values():
+        edges.sort(reverse=True)
+    return redirected
+
+
+def depth_first_values(adjacency: Adjacency, channels: Sequence[str]) -> list[float]:
+    """The value of Start in the full graph and then without each channel."""
+    return [depth_first_value(adjacency), *(depth_first_value(without(adjacency, c)) for c in channels)]
+
+
+def absorbing_values(adjacency: Adjacency, channels: Sequence[str]) -> list[float]:
+    """Probability of ending in Conversion from Start, in the full graph and without each channel.
+
+    Only states that can reach Conversion matter; over these, N = (I - Q)^-1 counts expected visits.
+    Journeys that pass through c are those that ever visit c, N[start, c] / N[c, c] of all, times
+    the probability of converting from c.  Removing c loses exactly them, so one inverse serves all.
     """
     reverse: dict[str, set[str]] = {}
     for s, edges in adjacency.items():
@@ -257,59 +257,55 @@ def absorbing_value(adjacency: dict[str, list[tuple[str, float]]], start: str =
             reverse.setdefault(t, set()).add(s)
     reach, frontier = set(), [CONVERSION]
     while frontier:
-        node = frontier.pop()
-        for s in reverse.get(node, ()):
+        for s in reverse.get(frontier.pop(), ()):
             if s not in reach and s not in (CONVERSION, NULL_STATE):
                 reach.add(s)
                 frontier.append(s)
-    if start not in reach:
-        return 0.0
-    states = sorted(reach)
-    index = {s: i for i, s in enumerate(states)}
-    a = np.eye(len(states))
-    r = np.zeros(len(states))
-    for s in states:
-        i = index[s]
+    if START not in reach:
+        return [0.0] * (len(channels) + 1)
+    index = {s: i for i, s in enumerate(sorted(reach))}
+    leave, convert = np.eye(len(index)), np.zeros(len(index))
+    for s, i in index.items():
         for t, p in adjacency.get(s, ()):
             if t == CONVERSION:
-                r[i] += p
+                convert[i] += p
             elif t in index:
-                a[i, index[t]] -= p
-    v = np.linalg.solve(a, r)
-    return float(v[index[start]])
+                leave[i, index[t]] -= p
+    visits = np.linalg.inv(leave)
+    value, start = visits @ convert, index[START]
+    lost = {c: visits[start, i] / visits[i, i] * value[i] for c, i in index.items()}
+    return [float(value[start]), *(float(value[start] - lost.get(c, 0.0)) for c in channels)]
 
 
-SOLVERS = {DEPTH_FIRST: depth_first_value, ABSORBING: absorbing_value}
+SOLVERS = {DEPTH_FIRST: depth_first_values, ABSORBING: absorbing_values}
 
 
 def conversion_probability(matrix: DataFrame, method: str = DEPTH_FIRST,
                            by: Sequence[str] = ()) -> DataFrame:
     """P(Start reaches Conversion) per scenario: (by..., removed_channel, probability).
 
-    ``removed_channel`` NULL is the full graph.  Each scenario is one group of
-    ``applyInPandas``, so scenarios are solved in parallel with a fresh cache.
+    ``removed_channel`` NULL is the full graph.  Each graph's edges go to one task once, and the
+    solver there removes its channels in turn.
     """
     by = list(by)
     solver = SOLVERS[method]
-    group = [*by, "removed_channel"]
-    edges = scenario_edges(matrix, by)
-    schema = T.StructType([*[edges.schema[c] for c in by],
+    schema = T.StructType([*[matrix.schema[c] for c in by],
                            T.StructField("removed_channel", T.StringType()),
                            T.StructField("probability", T.DoubleType())])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["start_state", "end_state", "transition_probability"],
-                              ascending=[True, False, False], kind="mergesort")
-        adjacency: dict[str, list[tuple[str, float]]] = {}
+        adjacency: Adjacency = {}
         for s, t, p in zip(pdf["start_state"], pdf["end_state"], pdf["transition_probability"]):
             adjacency.setdefault(s, []).append((t, float(p)))
-        for s in adjacency:
-            adjacency[s].sort(key=lambda e: (e[0], e[1]), reverse=True)
-        row = {c: [pdf[c].iloc[0]] for c in group}
-        row["probability"] = [solver(adjacency)]
-        return pd.DataFrame(row)
-
-    return edges.groupBy(*group).applyInPandas(solve, schema)
+        for edges in adjacency.values():
+            edges.sort(reverse=True)
+        channels = sorted({*pdf["start_state"], *pdf["end_state"]} - {START, CONVERSION, NULL_STATE})
+        found = pd.DataFrame({"removed_channel": [None, *channels], "probability": solver(adjacency, channels)})
+        for place, c in enumerate(by):
+            found.insert(place, c, [pdf[c].iloc[0]] * len(found))
+        return found
+
+    return matrix.groupBy(*by).applyInPandas(solve, schema)
 
 
 def removal_effects(probabilities: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.channels import strip_space
-from touchcredit.operators.journeys import resolved_touches
+from touchcredit.operators.journeys import order_key, resolved_touches
 
 DRIFT_STATUSES = ("new", "stale", "same", "changed")
 JOURNEY_VALUE_COLUMNS = ("path", "first_interaction", "last_interaction", "conversion", "visiting_order")
@@ -33,17 +33,17 @@ def top_converting_paths(journeys: DataFrame, k: int = 20) -> DataFrame:
                       "journeys")
 
 
-def channel_pair_cooccurrence(touchpoints: DataFrame, summary: DataFrame) -> DataFrame:
+def channel_pair_cooccurrence(touchpoints: DataFrame) -> DataFrame:
     """Journeys holding both channels of each unordered pair, and how many of them converted.
 
-    A journey's distinct channel set is collected from distinct (uid, channel)
-    pairs, so it is bounded by the channel vocabulary however long the journey
-    is.  Journeys are then counted per distinct set before pairs are formed,
-    which keeps pair expansion proportional to distinct sets, not journeys.
+    A journey's channel set and flag come from one aggregation, NULL uids being one journey; the
+    set is bounded by the channel vocabulary however long the journey is.  Journeys are then
+    counted per distinct set before pairs are formed, which keeps pair expansion proportional to
+    distinct sets, not journeys.
     """
-    sets = (resolved_touches(touchpoints).where(F.col("channel").isNotNull())
-            .groupBy("uid").agg(F.array_sort(F.collect_set("channel")).alias("chset")))
-    flagged = sets.join(summary.select("uid", "conversion"), "uid", "inner")
+    flag = F.max_by("conversion", F.when(F.col("conversion").isNotNull(), order_key()))
+    flagged = resolved_touches(touchpoints).groupBy("uid").agg(
+        F.array_sort(F.collect_set("channel")).alias("chset"), flag.alias("conversion"))
     per_set = flagged.groupBy("chset").agg(
         F.count(F.lit(1)).alias("journeys"),
         F.count(F.when(F.col("conversion") == 1, 1)).alias("converting"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.channels import RESERVED_STATES, resolve_channel, strip_space
 from touchcredit.functions.rounding import half_up_integer_ratio, half_up_ratio, hundredths
-from touchcredit.operators.journeys import resolved_touches
+from touchcredit.operators.journeys import order_key, resolved_touches
 
 CONVERSION_LABEL = "Conversion"
 IMPRESSION_LABEL = "Impression"
@@ -118,16 +118,15 @@ def long_journey_users(touchpoints: DataFrame, threshold: int = 200) -> DataFram
         .where(F.col("touches") >= threshold))
 
 
-def approx_distinct_users_by_channel_day(touchpoints: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (UTC date, resolved channel).
+def approx_distinct_users_by_channel_day(touchpoints: DataFrame, registers: int = 14) -> DataFrame:
+    """Estimated number of distinct users per (UTC date, resolved channel), within about 1%.
 
-    The sketch keeps a fixed register array per group (about 2^17 registers at
-    the default error), so memory is bounded per group however many users it sees;
-    the tight error keeps small groups, where linear counting applies, close to exact.
+    Each group keeps a HyperLogLog sketch of at most 2^registers registers, however many users it
+    sees; a small group's sketch is small and close to exact.
     """
     t = touchpoints.where(F.col("time").isNotNull() & F.col("uid").isNotNull())
     return t.groupBy(F.to_date("time").alias("date"), resolve_channel("channel").alias("channel")).agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", registers)).cast("double").alias("users"))
 
 
 def approx_journey_length_quantiles(summary: DataFrame,
@@ -166,20 +165,28 @@ def time_to_conversion(summary: DataFrame) -> DataFrame:
 
 
 def post_conversion_touches(touchpoints: DataFrame, summary: DataFrame) -> DataFrame:
-    """Users with touches after a conversion touch (in touch order).
+    """Users with a touch after a conversion, and how many touches followed the last one.
 
-    The last conversion touch is a ``max_by`` over the order key; touches
-    after it are counted by comparing each touch's key with it.  Both steps
-    are aggregates, so a very active user is combined map-side.
+    A user who converts twice and then stops has a touch, the second conversion, after the first.
+    Touches are ordered as in journeys; exact copies of the last conversion do not follow it.  The
+    order is looked at within each (user, hour), so a user with a large share of all touches is
+    spread over many tasks; users are then put together from one row per hour.
     """
-    t = resolved_touches(touchpoints).where(F.col("uid").isNotNull())
-    key = F.struct("time", "conversion", "channel")
-    last_conv = (t.where(F.col("conversion") == 1)
-                 .groupBy("uid").agg(F.max(key).alias("last_key"),
-                                     F.count(F.lit(1)).alias("conversion_touches")))
-    after = (t.join(last_conv, "uid")
-             .groupBy("uid", "conversion_touches")
-             .agg(F.count(F.when(key > F.col("last_key"), 1)).alias("touches_after")))
+    hour = F.coalesce(F.date_trunc("hour", "time"), F.lit("0001-01-01").cast("timestamp"))
+    t = resolved_touches(touchpoints).where(F.col("uid").isNotNull()).withColumn("hour", hour)
+    key = order_key()
+    converted = F.col("conversion") == 1
+    last = F.max(F.when(converted, key)).over(Window.partitionBy("uid", "hour"))
+    hours = (t.withColumn("after", F.coalesce(key > last, F.lit(False))).groupBy("uid", "hour").agg(
+        F.count("*").alias("touches"), F.count(F.when(converted, 1)).alias("conversions"),
+        F.count(F.when(F.col("after"), 1)).alias("after")))
+    # Hours after the last one with a conversion count in full.
+    later = F.sum("conversions").over(Window.partitionBy("uid").orderBy(F.col("hour").desc()))
+    follows = (F.when(later == 0, F.col("touches"))
+               .when(later == F.col("conversions"), F.col("after")).otherwise(0))
+    users = hours.select("uid", "conversions", follows.alias("follows")).groupBy("uid").agg(
+        F.sum("conversions").alias("conversion_touches"), F.sum("follows").alias("touches_after"))
     flags = summary.select("uid", F.col("conversion").alias("journey_conversion"))
-    return (after.where(F.col("touches_after") > 0).join(flags, "uid", "left")
+    kept = ((F.col("touches_after") > 0) & (F.col("conversion_touches") > 0)) | (F.col("conversion_touches") > 1)
+    return (users.where(kept).join(flags, "uid", "left")
             .select("uid", "conversion_touches", "touches_after", "journey_conversion"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
+from touchcredit.operators import paths as P
 from touchcredit.operators import reports as R
 from touchcredit.operators import spend as S
 from touchcredit.operators import touch as TM
@@ -78,6 +79,21 @@ def markov_merge(store: TableStore, touches: DataFrame, method: str = M.DEPTH_FI
     return store.upsert(rows, GOLD_ATTRIBUTION, ["attribution_model", "channel"])
 
 
+def refresh_attribution(store: TableStore, feed: DataFrame) -> DataFrame:
+    """One refresh: ingest new files, bring the stored journeys up to date, merge all models' shares.
+
+    Shares come from every row of the refreshed journey table, read as stored.  Without new files
+    nothing changes.
+    """
+    refresh_journeys(store, ingest_feed(store, feed))
+    journeys = store.table(GOLD_JOURNEYS)
+    matrix = M.transition_matrix(P.hop_counts_from_paths(journeys))
+    markov = M.markov_shares(M.removal_effects(M.conversion_probability(matrix)))
+    shares = TM.stack_models(TM.first_touch(journeys), TM.last_touch(journeys),
+                             markov.select("attribution_model", "channel", "attribution_percent"))
+    return store.upsert(shares, GOLD_ATTRIBUTION, ["attribution_model", "channel"])
+
+
 def spend_report(store: TableStore, campaigns: DataFrame, touches: DataFrame,
                  method: str = M.DEPTH_FIRST) -> DataFrame:
     """Store spend, attributed conversions, cost per acquisition and budget tables (replaced on rerun)."""
@@ -118,7 +134,7 @@ def ingest_feed(store: TableStore, feed: DataFrame) -> DataFrame:
     """
     if store.exists(INGESTED_FILES):
         feed = feed.join(store.table(INGESTED_FILES).select("file_name"), "file_name", "left_anti")
-    load_id = F.substring(F.sha1(F.col("file_name")), 1, 16)
+    load_id = F.sha1(F.col("file_name"))
     classified = FD.classify_lines(feed).withColumn("load_id", load_id)
     staged = store.save(classified, "feed_lines_staged", mode="overwrite")
     accepted = staged.where(F.col("status") == FD.ACCEPTED)

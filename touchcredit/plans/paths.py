@@ -21,8 +21,7 @@ def top_converting_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    tp = read_touchpoints(spark, data_dir)
-    return P.channel_pair_cooccurrence(tp, J.journey_summary(tp))
+    return P.channel_pair_cooccurrence(read_touchpoints(spark, data_dir))
 
 
 def journey_sample(spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = 42) -> DataFrame:

@@ -8,6 +8,7 @@ result.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,37 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history("journeys").orderBy("version")
 
 
+def stored_tables_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three tables, merge into two of them in a second run, and report what a third run finds.
+
+    The runs share the storage location only.
+    """
+    root, name = fresh_folder(spark, "attribution"), f"attribution_{uuid.uuid4().hex[:10]}"
+    store = TableStore.open(spark, root, name)
+    jobs.load_bronze(store, read_touchpoints(spark, data_dir))
+    store.save(read_journey_snapshot(spark, data_dir), jobs.GOLD_JOURNEYS)
+    store.save(read_attribution_snapshot(spark, data_dir), jobs.GOLD_ATTRIBUTION)
+    store = TableStore.open(spark, root, name)
+    touches = jobs.bronze_touches(store)
+    store.upsert(J.user_journeys(touches).drop("channels"), jobs.GOLD_JOURNEYS, ["uid"])
+    store.upsert(model_comparison_from(touches), jobs.GOLD_ATTRIBUTION, ["attribution_model", "channel"])
+    store = TableStore.open(spark, root, name)
+    last = store.history().groupBy("table_name").agg(F.max_by(F.struct("version", "operation"), "version").alias("last"))
+    counts = [store.table(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("num_rows"))
+              for t in (jobs.BRONZE, jobs.GOLD_JOURNEYS, jobs.GOLD_ATTRIBUTION)]
+    return (reduce(DataFrame.union, counts).join(last, "table_name")
+            .select("table_name", "last.version", "last.operation", "num_rows"))
+
+
+def attribution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh stored journeys and credit from newly landed files."""
+    store = open_store(spark)
+    jobs.load_bronze(store, read_touchpoints(spark, data_dir))
+    store.save(read_journey_snapshot(spark, data_dir), jobs.GOLD_JOURNEYS)
+    store.save(read_attribution_snapshot(spark, data_dir), jobs.GOLD_ATTRIBUTION)
+    return jobs.refresh_attribution(store, read_touch_feed(spark, data_dir))
+
+
 def campaign_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.insert_campaign(open_store(spark), read_campaigns(spark, data_dir))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume.  UTC makes calendar dates and hours of `time`
 # independent of the machine; AQE re-plans joins and coalesces small shuffles
@@ -48,7 +48,6 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="touchcredit-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -56,3 +55,12 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write a derived table once to the shared folder and read it from there ever after.
+
+    Steps that use it several times then don't compute it again, nor does a lost executor cost it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,31 +1,41 @@
 """A database of Parquet tables with versioned writes, keyed upserts and an audit trail.
 
-Each write of a table goes to a fresh version folder and the catalog entry is
-re-pointed at it, so a job never overwrites files that its own plan is still
-reading (an upsert reads the table it replaces).  Appends that may be retried
-go into a partition named by a load id and overwrite only that partition, so
-re-running a load after a failure cannot duplicate rows.  Every write appends
-one row to the ``_history`` table: table name, version, operation, resulting
-row count and time.  A single writer per database is assumed.
+The files are all there is: the ``_history`` table names, for every write, the folder that holds
+the table since then, and reading a table starts there.  A new process that opens the same root finds
+the same tables, and a write that stopped half-way left a folder that no history row names, so
+it never happened and can be repeated.  Each write goes to a folder of its own; a job never
+overwrites files that its own plan is still reading.
+
+Loads that may be retried go into partitions named by a load id and replace only those, so
+repeating a load cannot duplicate rows.  A single writer per database is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HISTORY_SCHEMA = T.StructType([
+from touchcredit.session import settle
+
+HISTORY_COLUMNS = ("table_name", "version", "operation", "num_rows", "written_at")
+LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.LongType()),
     T.StructField("operation", T.StringType()),
     T.StructField("num_rows", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
+DROPPED = "DROP"
 
 
 class DuplicateKeyError(ValueError):
@@ -48,12 +58,19 @@ class TableStore:
     @classmethod
     def open(cls, spark: SparkSession, root: str, database: str = "attribution",
              reset: bool = False) -> TableStore:
-        """Create the database if absent (or drop and recreate it when ``reset``) and select it."""
+        """Open the database under ``root`` with the tables that earlier runs left there, or an empty one.
+
+        Its tables can be queried in SQL as ``database.table`` once they have rows.  ``reset`` starts over: earlier tables
+        are recorded as dropped, and their files stay for whoever cleans up the storage.
+        """
         store = cls(spark, root, database)
-        if reset:
-            spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.db_path}'")
-        spark.catalog.setCurrentDatabase(database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, row in store._latest().items():
+            if reset:
+                store._record(name, row.version + 1, DROPPED, 0)
+                spark.sql(f"DROP VIEW IF EXISTS {store.qualified(name)}")
+            elif row.num_rows:
+                store._publish(name, row.path)
         return store
 
     @property
@@ -64,37 +81,53 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return name in self._latest()
 
     def table(self, name: str) -> DataFrame:
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        return self.spark.table(self.qualified(name))
+        row = self._latest()[name]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(row.schema))).parquet(row.path)
 
     # ---- history ----------------------------------------------------------
     @property
     def history_path(self) -> str:
         return f"{self.db_path}/_history"
 
-    def history(self, name: str | None = None) -> DataFrame:
-        """Audit rows (newest last); empty when nothing was written."""
+    def _log(self) -> DataFrame:
         try:
-            h = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        except Exception:  # no history folder yet
-            h = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return h.where(F.col("table_name") == name) if name else h
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.history_path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _latest(self) -> dict[str, T.Row]:
+        """The last history row of each table that has not been dropped: one row per table."""
+        fields = F.struct("version", "operation", "num_rows", "path", "schema")
+        rows = self._log().groupBy("table_name").agg(F.max_by(fields, "version").alias("last")).collect()
+        return {r.table_name: r["last"] for r in rows if r["last"].operation != DROPPED}
+
+    def history(self, name: str | None = None) -> DataFrame:
+        """Audit rows: which write made which version, and how many rows the table had then."""
+        log = self._log().select(*HISTORY_COLUMNS)
+        return log.where(F.col("table_name") == name) if name else log
 
-    def _last_version(self, name: str) -> int:
-        row = self.history(name).agg(F.max("version").alias("v")).first()
-        return -1 if row is None or row["v"] is None else int(row["v"])
+    def _next_version(self, name: str) -> int:
+        last = self._log().where(F.col("table_name") == name).agg(F.max("version")).first()[0]
+        return 0 if last is None else last + 1
 
-    def _record(self, name: str, version: int, operation: str, num_rows: int) -> None:
+    def _record(self, name: str, version: int, operation: str, num_rows: int, path: str | None = None,
+                schema: T.StructType | None = None) -> None:
+        """Append the history row that makes a write count."""
         now = _dt.datetime.now(_dt.timezone.utc)
-        row = self.spark.createDataFrame([(name, version, operation, num_rows, now)], HISTORY_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.history_path)
+        row = (name, version, operation, num_rows, now, path, schema.json() if schema else None)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
 
     # ---- writes -----------------------------------------------------------
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.db_path}/{name}/v{version:06d}"
+    def _new_path(self, name: str) -> str:
+        return f"{self.db_path}/{name}/{uuid.uuid4().hex}"
+
+    def _publish(self, name: str, path: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
 
     def save(self, df: DataFrame, name: str, mode: str = "error", operation: str | None = None,
              cluster_by: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -113,12 +146,11 @@ class TableStore:
         if cluster_by:
             n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartitionByRange(n, F.col(cluster_by).asc_nulls_first()).sortWithinPartitions(cluster_by)
-        version = self._last_version(name) + 1
-        path = self._version_path(name, version)
-        df.write.mode("error").parquet(path)
-        self._point(name, path, exists)
-        op = operation or ("CREATE" if not exists else "OVERWRITE")
-        self._record(name, version, op, self.spark.read.parquet(path).count())
+        path = self._new_path(name)
+        df.write.parquet(path)
+        op = operation or ("OVERWRITE" if exists else "CREATE")
+        self._record(name, self._next_version(name), op, self.spark.read.parquet(path).count(), path, df.schema)
+        self._publish(name, path)
         return self.table(name)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
@@ -134,22 +166,18 @@ class TableStore:
     def write_load(self, df: DataFrame, name: str, load_col: str = "load_id") -> DataFrame:
         """Idempotent append: each distinct ``load_col`` value replaces only its own partition.
 
-        Re-running a load with the same ids rewrites the same partitions, so a
-        retry after a failure never duplicates rows.
+        A load that stopped between its data and its history row is complete in the table
+        already; repeating it rewrites the same partitions.
         """
-        path = f"{self.db_path}/{name}/data"
-        exists = self.exists(name)
+        known = self._latest().get(name)
+        path = known.path if known else self._new_path(name)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(load_col).parquet(path))
-        if not exists:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet "
-                           f"PARTITIONED BY (`{load_col}`) LOCATION '{path}'")
-        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        version = self._last_version(name) + 1
-        self._record(name, version, "WRITE" if not exists else "APPEND",
-                     self.spark.read.parquet(path).count())
+        schema = T.StructType([f for f in df.schema if f.name != load_col] + [df.schema[load_col]])
+        count = self.spark.read.schema(schema).parquet(path).count()
+        self._record(name, self._next_version(name), "APPEND" if known else "CREATE", count, path, schema)
+        if count:  # a load without rows leaves no file from which SQL could read the columns
+            self._publish(name, path)
         return self.table(name)
 
     def upsert(self, source: DataFrame, name: str, keys: Sequence[str],
@@ -162,6 +190,7 @@ class TableStore:
         gives the same table.
         """
         keys = list(keys)
+        source = settle(source)
         repeated = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise DuplicateKeyError(f"upsert source for {name} repeats a key of {keys}")
@@ -174,10 +203,3 @@ class TableStore:
             cond = reduce(lambda a, b: a & b, [target[c].eqNullSafe(k[f"__k_{c}"]) for c in keys])
             merged = target.join(k, cond, "left_anti").unionByName(src)
         return self.save(merged, name, mode="overwrite", operation="MERGE")
-
-    def _point(self, name: str, path: str, exists: bool) -> None:
-        if exists:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        else:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")

@@ -13,7 +13,7 @@ a file in one task.  Three readings are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.csvline import (
@@ -59,31 +59,36 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     """
     clean = drop_byte_order_mark(drop_trailing_cr(F.col("line")))
     base = feed.select("file_name", "arrived_at", "line_no", "line", clean.alias("clean"))
-    parsed = base.withColumn("f", split_fields(F.col("clean")))
-    uid_text = F.try_element_at("f", F.lit(1))
-    time_text = F.try_element_at("f", F.lit(2))
-    conv_text = F.try_element_at("f", F.lit(5))
-    conv_stripped = strip_space(conv_text)
-    skipped = is_blank(F.col("clean")) | is_header(F.col("clean"))
-    reason = (F.when(F.size("f") != 5, "field_count")
-              .when(uid_text == "", "missing_uid")
-              .when(parse_time(time_text).isNull(), "bad_time")
-              .when((conv_text != "") & ~conv_stripped.isin("0", "1"), "bad_conversion"))
-    status = F.when(skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
-    out = parsed.select("file_name", "arrived_at", "line_no", "line", "f",
-                        status.alias("status"), F.when(~skipped, reason).alias("reason"))
-    accepted = F.col("status") == ACCEPTED
+    parsed = once(base, f=split_fields(F.col("clean")))
 
     def f(i: int):
         return F.try_element_at("f", F.lit(i))
 
-    return out.select(
-        "file_name", "arrived_at", "line_no", "line", "status", "reason",
+    timed = once(parsed, time=parse_time(f(2)), flag=strip_space(f(5)),
+                 skipped=is_blank(F.col("clean")) | is_header(F.col("clean")))
+    reason = (F.when(F.size("f") != 5, "field_count")
+              .when(f(1) == "", "missing_uid")
+              .when(F.col("time").isNull(), "bad_time")
+              .when((f(5) != "") & ~F.col("flag").isin("0", "1"), "bad_conversion"))
+    status = F.when(F.col("skipped"), SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
+    accepted = status == ACCEPTED
+    return timed.select(
+        "file_name", "arrived_at", "line_no", "line", status.alias("status"),
+        F.when(~F.col("skipped"), reason).alias("reason"),
         F.when(accepted, empty_to_null(f(1))).alias("uid"),
-        F.when(accepted, parse_time(f(2))).alias("time"),
+        F.when(accepted, F.col("time")).alias("time"),
         F.when(accepted, empty_to_null(f(3))).alias("interaction"),
         F.when(accepted, empty_to_null(f(4))).alias("channel"),
-        F.when(accepted & (f(5) != ""), strip_space(f(5)).cast("int")).alias("conversion"))
+        F.when(accepted & (f(5) != ""), F.col("flag").cast("int")).alias("conversion"))
+
+
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however often later steps and filters use them.
+
+    The optimiser copies a projected expression into everything that refers to it; it does not look
+    into a generator, here one that makes a single row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def accepted_touches(classified: DataFrame) -> DataFrame:
