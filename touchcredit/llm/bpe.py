@@ -15,8 +15,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -41,6 +42,56 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+LETTERS = byte_letters()
+
+
+def pieces(chunk: str) -> list[str]:
+    """The pieces of a chunk without special tokens, lower-cased and written in byte letters."""
+    if chunk.isascii():
+        chunk = chunk.lower()
+        if chunk.isalpha():
+            return [chunk]
+    else:
+        chunk = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
+    found = PIECE.findall(chunk)
+    if chunk.isascii() and chunk.isprintable():  # such letters stand for themselves
+        return found
+    return ["".join([LETTERS[b] for b in piece.encode()]) for piece in found]
+
+
+class ChunkEncoder:
+    """Token ids of chunks, from a function that encodes one piece; remembers pieces up to a limit."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 400_000):
+        self.encode_piece, self.special, self.limit = encode_piece, special, limit
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, chunk: str) -> bytes:
+        """The ids of a text without white space, four little-endian bytes each."""
+        if "<|" in chunk:
+            parts = self.marks.split(chunk)
+            if len(parts) > 1:
+                return b"".join([pack_ids([self.special[part]]) if part in self.special else self.encode(part)
+                                 for part in parts])
+        ids = b""
+        for piece in pieces(chunk):
+            packed = self.known.get(piece)
+            if packed is None:
+                if len(self.known) >= self.limit:
+                    self.known.clear()
+                packed = self.known[piece] = pack_ids(self.encode_piece(piece))
+            ids += packed
+        return ids
+
+    def encode_all(self, chunks: list[str]) -> list[bytes]:
+        return list(map(self.encode, chunks))
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class OffsetTable:
     """Strings by id, laid end to end; joins many of them by copying ranges."""
 
@@ -67,8 +118,6 @@ class WordBpe:
             data = json.load(file)
         vocabulary = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = byte_letters()
         plain = {t: t.removesuffix(WORD_END) + END if t.endswith(WORD_END) and t != WORD_END else t for t in vocabulary}
         self.ids = {plain[t]: i for t, i in vocabulary.items()}
         self.length = {i: len(t) for t, i in self.ids.items()}
@@ -129,7 +178,8 @@ class WordBpe:
         return fits
 
     def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of one piece, given as byte letters with the end sign after the last."""
+        """Token ids of one piece, given in byte letters."""
+        piece += END
         size = len(piece)
         longest = [-1] * size
         for end, token in self.matches.iter(piece[::-1]):
@@ -154,19 +204,6 @@ class WordBpe:
                     token = shorter
         return tokens
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Token ids of a text without white space."""
-        if "<|" in chunk:
-            parts = self.marks.split(chunk)
-            if len(parts) > 1:
-                return [i for part in parts for i in ([self.special[part]] if part in self.special else self.encode_chunk(part))]
-        if not chunk.isascii():
-            chunk = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
-        ids = []
-        for piece in PIECE.findall(chunk.lower() if chunk.isascii() else chunk):
-            ids += self.encode_piece("".join([self.letters[b] for b in piece.encode()]) + END)
-        return ids
-
     def decode(self, ids: np.ndarray) -> str:
         """Token names joined by one space."""
         return b"".join(self.names.join(ids)).decode()[:-1]
@@ -176,7 +213,7 @@ class WordBpe:
 def load(path: str) -> tuple[WordBpe, Memory]:
     """The vocabulary and its memory of encoded chunks, once per process."""
     model = WordBpe(path)
-    return model, Memory(lambda new: [np.array(model.encode_chunk(c), "<u4").tobytes() for c in new])
+    return model, Memory(ChunkEncoder(model.encode_piece, model.special).encode_all)
 
 
 def vocabulary_path(path: str | None = None) -> str:

@@ -64,10 +64,12 @@ class Model:
         self.run_one, self.run_two = self.runs[0][one], self.runs[1][two]
         rate_one, rate_two = ((h << WHOLE) // s for h, s in zip(self.hits, self.seen, strict=True))
         whole = 1 << WHOLE
-        self.wide_two = np.clip(rate_two, 1 << 10, whole - (whole >> 6))[self.run_two]
-        part = np.clip(rate_one >> (WHOLE - 12), 1, 1 << 11)[self.run_one]
-        self.wide_one = ((whole - self.wide_two) * part) >> 12
-        self.wide_one[self.guess_one == self.guess_two] = 0
+        wide_two = np.clip(rate_two, 1 << 10, whole - (whole >> 6))
+        part = np.clip(rate_one >> (WHOLE - 12), 1, 1 << 11)
+        # All pairs of classes at once; the lanes then look theirs up.
+        both = ((whole - wide_two)[:, None] * part) >> 12
+        self.wide_two = wide_two[self.run_two]
+        self.wide_one = both[self.run_two, self.run_one] * (self.guess_one != self.guess_two)
         self.rest = whole - self.wide_two - self.wide_one
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +87,8 @@ class Model:
         if self.owner is None:
             self.owner = np.repeat(np.arange(self.size + 1, dtype=np.int32), np.diff(self.ends, append=1 << COMMON))
         below = np.maximum(at - self.wide_two - self.wide_one, 0)
-        ids = self.owner[(((below + 1) << COMMON) - 1) // self.rest]
+        # Exact in floating point: the quotient has 20 bits and the divisor 28.
+        ids = self.owner[((((below + 1) << COMMON) - 1) / self.rest).astype(np.int64)]
         ids = np.where(at < self.wide_two + self.wide_one, self.guess_one, ids)
         return np.where(at < self.wide_two, self.guess_two, ids).astype(np.int64)
 
@@ -94,8 +97,9 @@ class Model:
         for order, (context, guess, run) in enumerate(((self.last, self.guess_one, self.run_one),
                                                        (self.context, self.guess_two, self.run_two))):
             right = guess == ids
-            self.seen[order] += np.bincount(run, minlength=RUNS)
-            self.hits[order] += np.bincount(run[right], minlength=RUNS)
+            if self.step % 4 == 0 or self.step < 16:  # a quarter of the steps tells the rates well enough
+                self.seen[order] += np.bincount(run, minlength=RUNS)
+                self.hits[order] += np.bincount(run[right], minlength=RUNS)
             self.runs[order][context] = np.where(right, np.minimum(run + 1, RUNS - 1), 0)
         self.after_one[self.last] = ids
         self.after_two[self.context] = ids

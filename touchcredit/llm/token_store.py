@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.bpe import vocabulary_path
+from touchcredit.llm.bpe import ChunkEncoder, vocabulary_path
 from touchcredit.llm.range_coder import decode_block, encode_block
 from touchcredit.llm.tables import read_table
 from touchcredit.llm.words import Memory
@@ -29,14 +29,16 @@ BLOCK_IDS = 1 << 20
 
 @lru_cache(maxsize=2)
 def load(path: str) -> Memory:
-    """The tokenizer behind a memory of chunks, once per process."""
+    """The tokenizer library's model behind a memory of chunks, once per process.
+
+    Pieces go to the model directly, which spares the bookkeeping of offsets for each text.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Memory(lambda new: [np.array(e.ids, "<u4").tobytes()
-                               for e in tokenizer.encode_batch(new, add_special_tokens=False)])
+    model = tokenizer.model
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    return Memory(ChunkEncoder(lambda piece: [t.id for t in model.tokenize(piece)], special).encode_all)
 
 
 def write_tokens(docs: DataFrame, store: str, tokenizer: str | None = None, block_ids: int = BLOCK_IDS) -> None:

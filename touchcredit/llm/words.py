@@ -27,7 +27,7 @@ class Memory(dict):
     The limit only bounds memory: a forgotten chunk is made again.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
         super().__init__()
         self.make, self.limit = make, limit
 
