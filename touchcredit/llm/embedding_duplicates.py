@@ -24,7 +24,7 @@ from touchcredit.llm.tables import read_table, settle
 COSINE = 0.9
 RECALL = 0.9995
 BUCKET = 128
-BLOCK = 1024
+BLOCK = 512
 
 
 def hash_shape(vectors: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
@@ -38,17 +38,23 @@ def hyperplanes(dimension: int, count: int) -> np.ndarray:
     return np.random.RandomState(dimension).standard_normal((dimension, count))
 
 
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return np.concatenate([c.flatten().to_numpy() for c in getattr(column, "chunks", [column])]).reshape(len(column), -1)
+
+
 def _codes(tables: int, planes: int):
-    """Adds each vector's bucket in every table."""
+    """Adds each vector's bucket in every table; the vectors of a batch may differ in length."""
 
     def run(batches):
         for batch in batches:
-            vectors, codes = batch.column("embedding").to_pylist(), []
-            for v in vectors:
-                signs = np.array(v, float) @ hyperplanes(len(v), tables * planes) > 0
-                codes.append(signs.reshape(tables, planes) @ (1 << np.arange(planes)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "codes"])
+            dimensions = batch.column("dimension").to_numpy()
+            for dimension in np.unique(dimensions):
+                part = batch.filter(pa.array(dimensions == dimension))
+                signs = matrix(part.column("embedding")).astype(float) @ hyperplanes(int(dimension), tables * planes) > 0
+                codes = signs.reshape(-1, tables, planes) @ (1 << np.arange(planes))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(codes), pa.list_(pa.int32()))],
+                                                 [*part.schema.names, "codes"])
 
     return run
 
@@ -58,8 +64,7 @@ def _compare(cosine: float):
 
     def run(table: pa.Table) -> pa.Table:
         ids, block, copies = (table.column(c).to_numpy() for c in ("set_id", "block", "copies"))
-        vectors = np.array(table.column("embedding").to_pylist(), float)
-        codes = np.array(table.column("codes").to_pylist())
+        vectors, codes = matrix(table.column("embedding")).astype(float), matrix(table.column("codes"))
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
         linked = (vectors @ vectors.T >= cosine) & due(block)
@@ -84,8 +89,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, recall: f
     sets = settle(rows.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("set_id"), F.count("*").alias("copies")))
     tables, planes = hash_shape(sets.count(), cosine, recall)
     kind = vectors.schema["embedding"].dataType.simpleString()
-    coded = sets.mapInArrow(_codes(tables, planes), f"embedding {kind}, set_id long, copies long, codes array<int>")
-    coded = coded.withColumn("dimension", F.size("embedding"))
+    coded = sets.withColumn("dimension", F.size("embedding")).mapInArrow(
+        _codes(tables, planes), f"embedding {kind}, set_id long, copies long, dimension int, codes array<int>")
     placed = settle(coded).select("*", F.posexplode("codes").alias("bucket", "code"))
     key = ["dimension", "bucket", "code"]
     found = settle(pair_blocks(placed, key, "set_id", BLOCK).groupBy(*key, "first", "second")
