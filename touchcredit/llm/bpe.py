@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -27,10 +28,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.llm.tables import read_table
-from touchcredit.llm.words import Memory
 
 VOCABULARY = "word_bpe_49k.json"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")  # the same for ASCII texts
 WORD_END = "</w>"
 END = "\n"  # stands for the word end inside the automaton; bytes are never written as a line feed
 
@@ -45,47 +46,44 @@ def byte_letters() -> list[str]:
 LETTERS = byte_letters()
 
 
-def pieces(chunk: str) -> list[str]:
-    """The pieces of a chunk without special tokens, lower-cased and written in byte letters."""
-    if chunk.isascii():
-        chunk = chunk.lower()
-        if chunk.isalpha():
-            return [chunk]
-    else:
-        chunk = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
-    found = PIECE.findall(chunk)
-    if chunk.isascii() and chunk.isprintable():  # such letters stand for themselves
-        return found
-    return ["".join([LETTERS[b] for b in piece.encode()]) for piece in found]
+def pieces(text: str) -> list[str]:
+    """The pieces of a text without special tokens, lower-cased."""
+    if text.isascii():
+        return ASCII_PIECE.findall(text.lower())
+    # Letter by letter, a capital sigma becomes the same small one everywhere.
+    return PIECE.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
 
-class ChunkEncoder:
-    """Token ids of chunks, from a function that encodes one piece; remembers pieces up to a limit."""
+class PieceEncoder(dict):
+    """Encodes texts piece by piece, from a function that encodes one piece; remembers pieces up to a limit.
 
-    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 400_000):
+    Natural text repeats its pieces, so most of the work is one lookup per piece.  The limit only bounds
+    memory: a forgotten piece is encoded again.
+    """
+
+    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 600_000):
+        super().__init__()
         self.encode_piece, self.special, self.limit = encode_piece, special, limit
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, chunk: str) -> bytes:
-        """The ids of a text without white space, four little-endian bytes each."""
-        if "<|" in chunk:
-            parts = self.marks.split(chunk)
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        plain = piece.isascii() and piece.isprintable()  # such letters stand for themselves
+        ids = self.encode_piece(piece if plain else "".join([LETTERS[b] for b in piece.encode()]))
+        packed = self[piece] = pack_ids(ids)
+        return packed
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text, four little-endian bytes each; nothing for a null text."""
+        if not text:
+            return b""
+        if "<|" in text:
+            parts = self.marks.split(text)
             if len(parts) > 1:
                 return b"".join([pack_ids([self.special[part]]) if part in self.special else self.encode(part)
                                  for part in parts])
-        ids = b""
-        for piece in pieces(chunk):
-            packed = self.known.get(piece)
-            if packed is None:
-                if len(self.known) >= self.limit:
-                    self.known.clear()
-                packed = self.known[piece] = pack_ids(self.encode_piece(piece))
-            ids += packed
-        return ids
-
-    def encode_all(self, chunks: list[str]) -> list[bytes]:
-        return list(map(self.encode, chunks))
+        return b"".join(map(self.__getitem__, pieces(text)))
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -210,10 +208,10 @@ class WordBpe:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> tuple[WordBpe, Memory]:
-    """The vocabulary and its memory of encoded chunks, once per process."""
+def load(path: str) -> tuple[WordBpe, PieceEncoder]:
+    """The vocabulary and its memory of encoded pieces, once per process."""
     model = WordBpe(path)
-    return model, Memory(ChunkEncoder(model.encode_piece, model.special).encode_all)
+    return model, PieceEncoder(model.encode_piece, model.special)
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -222,7 +220,7 @@ def vocabulary_path(path: str | None = None) -> str:
 
 def encode(path: str, text: str | None) -> np.ndarray:
     """All token ids of a whole text; none for a null or empty one."""
-    return np.frombuffer(load(path)[1].join(text), "<u4")
+    return np.frombuffer(load(path)[1].encode(text), "<u4")
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.bpe import ChunkEncoder, vocabulary_path
+from touchcredit.llm.bpe import PieceEncoder, vocabulary_path
 from touchcredit.llm.range_coder import decode_block, encode_block
 from touchcredit.llm.tables import read_table
-from touchcredit.llm.words import Memory
 from touchcredit.session import fresh_folder
 
 END_OF_DOCUMENT = 2
@@ -28,8 +27,8 @@ BLOCK_IDS = 1 << 20
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> Memory:
-    """The tokenizer library's model behind a memory of chunks, once per process.
+def load(path: str) -> PieceEncoder:
+    """The tokenizer library's model behind a memory of pieces, once per process.
 
     Pieces go to the model directly, which spares the bookkeeping of offsets for each text.
     """
@@ -38,7 +37,7 @@ def load(path: str) -> Memory:
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return Memory(ChunkEncoder(lambda piece: [t.id for t in model.tokenize(piece)], special).encode_all)
+    return PieceEncoder(lambda piece: [t.id for t in model.tokenize(piece)], special)
 
 
 def write_tokens(docs: DataFrame, store: str, tokenizer: str | None = None, block_ids: int = BLOCK_IDS) -> None:
@@ -66,7 +65,7 @@ def write_tokens(docs: DataFrame, store: str, tokenizer: str | None = None, bloc
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                found = np.frombuffer(load(tokenizer).join(text.as_py()), "<u4")
+                found = np.frombuffer(load(tokenizer).encode(text.as_py()), "<u4")
                 ids.append(np.append(found, np.uint32(END_OF_DOCUMENT)))
                 docs_held.append(doc.as_py())
                 held += len(found) + 1
