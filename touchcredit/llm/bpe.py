@@ -32,6 +32,7 @@ from touchcredit.llm.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")  # the same for ASCII texts
+SPACE = regex.compile(r"\s+")
 WORD_END = "</w>"
 END = "\n"  # stands for the word end inside the automaton; bytes are never written as a line feed
 
@@ -46,32 +47,49 @@ def byte_letters() -> list[str]:
 LETTERS = byte_letters()
 
 
-def pieces(text: str) -> list[str]:
-    """The pieces of a text without special tokens, lower-cased."""
-    if text.isascii():
-        return ASCII_PIECE.findall(text.lower())
-    # Letter by letter, a capital sigma becomes the same small one everywhere.
-    return PIECE.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+def words(text: str) -> list[str]:
+    """The stretches between white space of a text without special tokens, lower-cased.  No piece crosses them."""
+    if not text.isascii():
+        # Letter by letter, a capital sigma becomes the same small one everywhere.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+    text = text.lower()
+    # Python also splits at these four signs; for the vocabulary they are no white space.
+    if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
+        return [word for word in SPACE.split(text) if word]
+    return text.split()
 
 
-class PieceEncoder(dict):
-    """Encodes texts piece by piece, from a function that encodes one piece; remembers pieces up to a limit.
+def pieces(word: str) -> list[str]:
+    return (ASCII_PIECE if word.isascii() else PIECE).findall(word)
 
-    Natural text repeats its pieces, so most of the work is one lookup per piece.  The limit only bounds
-    memory: a forgotten piece is encoded again.
+
+class WordEncoder(dict):
+    """Encodes texts word by word, from a function that encodes one piece; remembers short words up to a limit.
+
+    Natural text repeats its words, so most of the work is one lookup per word.  A new word is put
+    together from its pieces, which are remembered first; the word itself follows if it needed no new
+    piece, since rare words seldom return.  The limits only bound memory: a forgotten word is encoded again.
     """
 
-    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 600_000):
+    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 1_000_000,
+                 longest: int = 100):
         super().__init__()
-        self.encode_piece, self.special, self.limit = encode_piece, special, limit
+        self.encode_piece, self.special, self.limit, self.longest = encode_piece, special, limit, longest
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        plain = piece.isascii() and piece.isprintable()  # such letters stand for themselves
-        ids = self.encode_piece(piece if plain else "".join([LETTERS[b] for b in piece.encode()]))
-        packed = self[piece] = pack_ids(ids)
+    def __missing__(self, word: str) -> bytes:
+        parts = [word] if word.isalpha() else pieces(word)
+        if len(parts) > 1:
+            known = all(map(self.__contains__, parts))
+            packed = b"".join(map(self.__getitem__, parts))
+        else:
+            known = True
+            plain = word.isascii() and word.isprintable()  # such letters stand for themselves
+            packed = pack_ids(self.encode_piece(word if plain else "".join([LETTERS[b] for b in word.encode()])))
+        if known and len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -83,7 +101,7 @@ class PieceEncoder(dict):
             if len(parts) > 1:
                 return b"".join([pack_ids([self.special[part]]) if part in self.special else self.encode(part)
                                  for part in parts])
-        return b"".join(map(self.__getitem__, pieces(text)))
+        return b"".join(map(self.__getitem__, words(text)))
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -135,8 +153,8 @@ class WordBpe:
         self.shorter: dict[int, int | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.texts = {i: t for t, i in self.ids.items()}
-        words = {**{i: t for t, i in vocabulary.items()}, **{i: t for t, i in self.special.items()}}
-        names = [words.get(i, "") for i in range(max(words) + 1)]
+        tokens = {**{i: t for t, i in vocabulary.items()}, **{i: t for t, i in self.special.items()}}
+        names = [tokens.get(i, "") for i in range(max(tokens) + 1)]
         self.names = OffsetTable([t.encode() + b" " for t in names])
         self.numbers = OffsetTable([b"%d " % i for i in range(len(names))])
 
@@ -208,10 +226,10 @@ class WordBpe:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> tuple[WordBpe, PieceEncoder]:
-    """The vocabulary and its memory of encoded pieces, once per process."""
+def load(path: str) -> tuple[WordBpe, WordEncoder]:
+    """The vocabulary and its memory of encoded words, once per process."""
     model = WordBpe(path)
-    return model, PieceEncoder(model.encode_piece, model.special)
+    return model, WordEncoder(model.encode_piece, model.special)
 
 
 def vocabulary_path(path: str | None = None) -> str:

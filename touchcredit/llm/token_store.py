@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.bpe import PieceEncoder, vocabulary_path
+from touchcredit.llm.bpe import WordEncoder, vocabulary_path
 from touchcredit.llm.range_coder import decode_block, encode_block
 from touchcredit.llm.tables import read_table
 from touchcredit.session import fresh_folder
@@ -27,8 +27,8 @@ BLOCK_IDS = 1 << 20
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> PieceEncoder:
-    """The tokenizer library's model behind a memory of pieces, once per process.
+def load(path: str) -> WordEncoder:
+    """The tokenizer library's model behind a memory of words, once per process.
 
     Pieces go to the model directly, which spares the bookkeeping of offsets for each text.
     """
@@ -37,7 +37,7 @@ def load(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return PieceEncoder(lambda piece: [t.id for t in model.tokenize(piece)], special)
+    return WordEncoder(lambda piece: [t.id for t in model.tokenize(piece)], special)
 
 
 def write_tokens(docs: DataFrame, store: str, tokenizer: str | None = None, block_ids: int = BLOCK_IDS) -> None:
