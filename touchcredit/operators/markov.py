@@ -65,9 +65,12 @@ def state_transitions(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
 
 
 def transition_counts(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
-                      by: Sequence[str] = (), resolved: bool = False) -> DataFrame:
+                      by: Sequence[str] = (), resolved: bool = False,
+                      summary: DataFrame | None = None) -> DataFrame:
     """Hop counts per (by..., start_state, end_state).
 
+    ``summary`` is the ``journey_summary`` of the same touches, for callers that already have it.
+
     Identical touches are collapsed first (map-side), so bursts of equal
     touches cost one row each; the copies come back as self-loops.  The
     ordering windows run per (journey, hour of time) rather than per
@@ -85,12 +88,12 @@ def transition_counts(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
     marked = distinct.select(*keys, "bucket", "time", "conversion", "channel", "n",
                              F.lag("channel").over(w_in).alias("prev"),
                              F.lead("channel").over(w_in).alias("next"))
-    inner = (marked.where(F.col("prev").isNotNull())
-             .select(*keys, F.col("prev").alias("start_state"), F.col("channel").alias("end_state"),
-                     F.lit(1).cast("long").alias("cnt")))
-    loops = (marked.where(F.col("n") > 1)
-             .select(*keys, F.col("channel").alias("start_state"), F.col("channel").alias("end_state"),
-                     (F.col("n") - 1).alias("cnt")))
+    # Each row gives the hop into it within the hour, if there is one, and a self-loop per further copy.
+    into = F.struct(F.col("prev").alias("start_state"), F.col("channel").alias("end_state"),
+                    F.col("prev").isNotNull().cast("long").alias("cnt"))
+    loops = F.struct(F.col("channel").alias("start_state"), F.col("channel").alias("end_state"),
+                     (F.col("n") - 1).alias("cnt"))
+    inner = marked.select(*keys, F.inline(F.array(into, loops))).where(F.col("cnt") > 0)
     edges = marked.where(F.col("prev").isNull() | F.col("next").isNull()).select(
         *keys, "bucket", "channel", F.col("prev").isNull().alias("is_first"),
         F.col("next").isNull().alias("is_last"))
@@ -100,11 +103,12 @@ def transition_counts(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
                .where(F.col("is_first"))
                .select(*keys, F.col("before").alias("start_state"), F.col("channel").alias("end_state"),
                        F.lit(1).cast("long").alias("cnt")))
-    summary = journey_summary(t, keys, resolved=True)
+    if summary is None:
+        summary = journey_summary(t, keys, resolved=True)
     ends = summary.select(*keys, F.coalesce("last_interaction", F.lit(START)).alias("start_state"),
                           terminal_state(F.col("conversion")).alias("end_state"),
                           F.lit(1).cast("long").alias("cnt"))
-    hops = inner.unionByName(loops).unionByName(entered).unionByName(ends)
+    hops = inner.unionByName(entered).unionByName(ends)
     return hops.groupBy(*by, "start_state", "end_state").agg(F.sum("cnt").cast("long").alias("cnt"))
 
 

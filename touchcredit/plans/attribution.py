@@ -1,7 +1,7 @@
 """Attribution queries over a folder of tables, as (spark, data_dir) -> DataFrame.
 
-Each function reads only the tables it needs from ``data_dir`` and returns a
-lazy DataFrame; nothing is collected.
+Each function reads only the tables it needs from ``data_dir`` and collects nothing.  Steps that
+several models share are stored once when the function is called; the rest runs with the result.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
 from touchcredit.operators import reports as R
 from touchcredit.operators import touch as TM
+from touchcredit.session import settle
 from touchcredit.sources.tables import read_touchpoints
 
 JOURNEY_COLUMNS = ("uid", "path", "first_interaction", "last_interaction", "conversion",
@@ -150,9 +151,10 @@ def removal_effects_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effects(spark, data_dir, M.ABSORBING).select("channel", "probability_without", "removal_effect")
 
 
-def markov_attribution_from(touchpoints: DataFrame, method: str = M.DEPTH_FIRST) -> DataFrame:
+def markov_attribution_from(touchpoints: DataFrame, method: str = M.DEPTH_FIRST,
+                            summary: DataFrame | None = None) -> DataFrame:
     """Markov shares of the channels of ``touchpoints`` (model ``markov_chain``)."""
-    matrix = M.transition_matrix(M.transition_counts(touchpoints))
+    matrix = M.transition_matrix(M.transition_counts(touchpoints, summary=summary))
     shares = M.markov_shares(M.removal_effects(M.conversion_probability(matrix, method)))
     return shares.select("attribution_model", "channel", "attribution_percent")
 
@@ -165,11 +167,13 @@ def markov_attribution_absorbing(spark: SparkSession, data_dir: str) -> DataFram
     return markov_attribution_from(read_touchpoints(spark, data_dir), M.ABSORBING)
 
 
-def model_comparison_from(touchpoints: DataFrame, method: str = M.DEPTH_FIRST) -> DataFrame:
-    """First-touch, last-touch and Markov rows stacked, all from the same touchpoints."""
-    summary = J.journey_summary(touchpoints)
+def model_comparison_from(touchpoints: DataFrame, method: str = M.DEPTH_FIRST,
+                          summary: DataFrame | None = None) -> DataFrame:
+    """First-touch, last-touch and Markov rows stacked, all from one stored summary of the journeys."""
+    if summary is None:
+        summary = settle(J.journey_summary(touchpoints))
     return TM.stack_models(TM.first_touch(summary), TM.last_touch(summary),
-                           markov_attribution_from(touchpoints, method))
+                           markov_attribution_from(touchpoints, method, summary))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +185,8 @@ def model_comparison_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attributed_conversions_from(touchpoints: DataFrame) -> DataFrame:
-    return R.attributed_conversions(model_comparison_from(touchpoints), J.journey_summary(touchpoints))
+    summary = settle(J.journey_summary(touchpoints))
+    return R.attributed_conversions(model_comparison_from(touchpoints, summary=summary), summary)
 
 
 def attributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
