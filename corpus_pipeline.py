@@ -20,8 +20,8 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    found = shingle_join.similar_documents(docs)
+    """Keep one document, the one with the smallest id, of each group that shares 80 percent of its five-word shingles."""
+    found = shingle_join.similar_documents(docs, percent=80, words=5)
     return docs.join(found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

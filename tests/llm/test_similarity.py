@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.embedding_duplicates import near_duplicate_vectors
 from touchcredit.llm.shingle_join import similar_documents
@@ -46,6 +47,14 @@ def test_documents(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_two_copies_with_changed_words(spark):
+    # Made up: 86 of 106 five-word shingles are shared, but only 89 of 105 four-word ones.
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"v{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_vectors(spark):
     rnd = np.random.RandomState(1)
     base = rnd.standard_normal((20, 16))

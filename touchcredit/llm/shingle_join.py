@@ -7,8 +7,8 @@ Two documents link when the Jaccard similarity of their sets of word shingles re
   linked light sets meet for certain.
 * Heavy (large) sets are posted in inverted lists.  Posting every shingle would let a common passage
   tie everything together, so a list's key is made of the four shingles that come first in one of
-  24 random orders.  Two sets at the threshold miss each other in all lists with a
-  probability of 2 in 100 million, more similar ones more rarely.
+  several random orders, 24 at 85 percent and more at lower thresholds.  Two sets at the threshold miss
+  each other in all lists with a probability of 2 in 100 million, more similar ones more rarely.
 * The boundary is the largest size at which a set has no more subsets to post than lists.
 
 Sets that share a list form families.  Inside a family all pairs are compared exactly, in blocks;
@@ -18,7 +18,7 @@ only links to the smallest member leave a block, never all pairs.
 from __future__ import annotations
 
 from itertools import combinations
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,8 @@ from touchcredit.llm.tables import read_table, settle
 
 WORDS = 4
 PERCENT = 85
-LISTS, DEPTH = 24, 4
+DEPTH, MISSED = 4, 2.1e-8
 BLOCK = 512
-ORDERS = mixed(np.arange(1, LISTS * DEPTH + 1, dtype=U) * STEP) | U(1)
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -48,10 +47,15 @@ def subset_sizes(n: int, percent: int = PERCENT) -> list[int]:
     return sorted({-(-percent * (n + m) // (100 + percent)) for m in partners})
 
 
+def list_count(percent: int = PERCENT) -> int:
+    """So many lists that two sets at the threshold share none with a probability of MISSED at most."""
+    return ceil(log(MISSED) / log(1 - (percent / 100) ** DEPTH)) if percent < 100 else 1
+
+
 def boundary(percent: int = PERCENT) -> int:
     """The largest light size: beyond it a set has more subsets to post than there are lists."""
     n = 1
-    while sum(comb(n + 1, c) for c in subset_sizes(n + 1, percent) if c <= n + 1) <= LISTS:
+    while sum(comb(n + 1, c) for c in subset_sizes(n + 1, percent) if c <= n + 1) <= list_count(percent):
         n += 1
     return n
 
@@ -66,11 +70,13 @@ def list_keys(found: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarr
             picks = np.array(list(combinations(range(n), c)), int).reshape(-1, c)
             keys.append(mixed(mixed(found)[picks].sum(axis=1, dtype=U) + U(c)) if c <= n else np.zeros(0, U))
     if 100 * n // percent > light:
-        least = np.full(len(ORDERS), ~U(0))
+        lists = list_count(percent)
+        orders = mixed(np.arange(1, lists * DEPTH + 1, dtype=U) * STEP) | U(1)
+        least = np.full(len(orders), ~U(0))
         for at in range(0, n, 4096):
-            np.minimum(least, (found[at:at + 4096, None] * ORDERS).min(axis=0), out=least)
-        key = np.arange(LISTS, dtype=U)
-        for part in least.reshape(LISTS, DEPTH).T:
+            np.minimum(least, (found[at:at + 4096, None] * orders).min(axis=0), out=least)
+        key = np.arange(lists, dtype=U)
+        for part in least.reshape(lists, DEPTH).T:
             key = mixed(key * STEP + part)
         keys.append(key)
     return np.concatenate(keys).view(np.int64)
