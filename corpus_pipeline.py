@@ -15,7 +15,7 @@ from touchcredit.session import fresh_folder
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language, such as empty ones and bare numbers."""
+    """Drop documents without any language, such as empty ones, bare numbers and random letters."""
     return language.keep_identified(docs, language.learn_languages(docs))
 
 

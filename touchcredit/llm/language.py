@@ -24,6 +24,8 @@ DEPTH = 3
 TRAINING_TEXTS = 1500  # about so many per language, drawn by a hash of the id; bounds the model's fit
 LEAST_SEEN = 8  # contexts seen less often in all languages together are left to shorter ones
 UNKNOWN = "und"
+PLAIN_BITS, SPARE_BYTES = 8, 8  # a byte without any model, and how many of them say too little to judge a text
+HASHES = 1 << 53  # range from which training texts are drawn
 
 
 def to_bytes(text: str) -> np.ndarray:
@@ -58,6 +60,16 @@ class ContextTrees:
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
+    def fits(self, text: str | None) -> bool:
+        """Whether a text has letters and some language codes it more shortly than plain bytes.
+
+        A few bytes more than that are granted, so that single words and names pass.  If nothing was
+        learned, letters are enough.
+        """
+        if not text or not any(map(str.isalpha, text)):
+            return False
+        return not self.languages or bool(self.lengths(text).min() <= PLAIN_BITS * (len(to_bytes(text)) + SPARE_BYTES))
+
 
 def count_contexts(batches):
     """Rows (lang, length, gram, n): how often each run of 1 to 4 bytes occurs, packed into an integer."""
@@ -129,14 +141,18 @@ def build_trees(counts) -> ContextTrees:
     return ContextTrees(languages, symbol, layers[-1], np.concatenate(table).reshape(-1, len(languages)))
 
 
+def drawn_hashes(count: int, texts: int) -> int:
+    """How many of HASHES draw about ``texts`` of ``count`` rows."""
+    return HASHES if count <= texts else -(-HASHES * texts // count)
+
+
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ContextTrees:
     """Fit the trees to about ``texts`` whole texts of each language in ``labelled`` (doc_id, text, lang)."""
     known = labelled.where("text is not null and lang is not null")
     counts = known.groupBy("lang").count().collect()
     draw = F.lit(False)
     for row in counts:
-        share = int(min(1.0, texts / row["count"]) * 1_000_000)
-        draw |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+        draw |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)) < drawn_hashes(row["count"], texts))
     grams = (known.where(draw).select("lang", "text")
              .mapInArrow(count_contexts, "lang string, length int, gram long, n long")
              .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")))
@@ -164,13 +180,13 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a language at all: those that are not ``und``."""
+    """The rows of ``docs``, unchanged, whose text is in a language at all: those that fit a learned one."""
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches):
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            yield batch.filter(pa.array([shared.value.identify(t.as_py())[0] != UNKNOWN for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([shared.value.fits(t.as_py()) for t in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
