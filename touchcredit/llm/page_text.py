@@ -1,15 +1,17 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass decides blocks on their own: a block is boilerplate if it is mostly links or lies in a
-part of the page that never holds the article, and text if it is long or rich in stop words.  Short
-blocks without such evidence stay open.  In the second pass they take the label of the nearest
-decided block of their section; if it has none, the section decides.
+part of the page that never holds the article, and text if it is long or rich in stop words.  Where a
+class, id or role speaks against the article, a block has to be both.  Short blocks without such
+evidence stay open.  In the second pass they take the label of the nearest decided block of their
+section; if it has none, the section decides.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +25,33 @@ HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 OPAQUE = frozenset("script style noscript template head title iframe svg canvas object textarea math".split())
 # Elements that never hold the article
 OUTSIDE = frozenset("nav footer aside form button select dialog menu fieldset".split())
-# Words of class, id and role that mark such parts
-ASIDE = frozenset("""
-ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent
-notice notices alert sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer header masthead
-comment comments respond disqus share sharing social related newsletter subscribe popup modal login search widget
-complementary contentinfo
+# Words of class, id and role that speak for page furniture
+FURNITURE = frozenset("""
+banner notice notices alert sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer header masthead
+share sharing social popup modal login search widget complementary contentinfo
 """.split())
+# and for other texts, which are as long and rich in stop words as an article
+OTHER_TEXTS = frozenset("""
+ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent
+comment comments respond disqus related newsletter subscribe
+""".split())
+# A name that begins so tells what an element holds or lacks, not what it is: has-sidebar, no-comments
+HOLDS = frozenset("has with without no".split())
 ARTICLE = frozenset("article main".split())
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span
 strike strong sub sup time tt u var wbr input
 """.split())
+# Elements whose end tag may be missing: what starts ends an open one of these
+ENDED_BY_START = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+                  **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot"))}
+ENDS_P = frozenset("""
+address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form
+h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul
+""".split())
+# Elements that tags inside them don't reach beyond
+REACH = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "table": (),
+         **dict.fromkeys(("td", "th", "tr", "tbody", "thead", "tfoot", "caption"), ("table",))}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 STOP_WORDS = frozenset("""
 the of and to in a is that it for was on are as with be by this from or an at not
@@ -43,19 +60,72 @@ de la le les et des en du un une que est pour dans qui sur au pas par avec plus
 el los las y del se por con una su para es lo como más al
 """.split())
 LINKS, STOPS, LONG = 0.5, 0.25, 120
+NEARLY_ALL = 0.9
+
+
+class Section(NamedTuple):
+    """Where a block lies: in the article, the page or outside, and which words mark that part of it."""
+
+    kind: str = "page"
+    mark: str = ""  # "", "furniture" or "other"
+    number: int = 0  # tells marked parts from one another
+
+
+class OpenElements:
+    """The elements around a place of a page, innermost last, and the sections they make."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.sections = [Section()]
+        self.places: dict[str, list[int]] = {}
+        self.marked = 0
+
+    def _last(self, names) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
+
+    def end(self, *names: str) -> None:
+        """End the innermost of the named elements and all in it, unless it lies beyond the reach of its tags."""
+        at = self._last(names)
+        bounds = () if names[0] in ARTICLE else (*ARTICLE, *REACH.get(names[0], ("td", "th")))
+        if at < 0 or at < self._last(bounds):
+            return
+        while len(self.names) > at:
+            self.places[self.names.pop()].pop()
+            self.sections.pop()
+
+    def start(self, name: str, attributes: str) -> None:
+        if name in ENDS_P:
+            self.end("p")
+        if name in ENDED_BY_START:
+            self.end(*ENDED_BY_START[name])
+        if name in VOID or name in ("body", "html"):
+            return
+        around, mark = self.sections[-1], _mark(attributes)
+        if name in ARTICLE:
+            # Its own class never speaks against an article, but a comment may be one among comments.
+            section = around if mark and (around.mark or around.kind == "outside") else Section("article")
+        elif around.kind == "outside" or name in OUTSIDE or name == "header" and around.kind != "article":
+            section = Section("outside")
+        elif mark and around.mark != "other":
+            self.marked += 1
+            section = Section(around.kind, mark, self.marked)
+        else:
+            section = around
+        self.places.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+        self.sections.append(section)
 
 
-def page_blocks(page: str) -> list[tuple[str, int, str]]:
-    """(text, characters of it in links, section) of each block; sections are article, page and outside."""
-    blocks, parts, links = [], [], 0
-    depth_outside, outside, articles, anchors = 0, "", 0, 0
-    opaque, at = "", 0
+def page_blocks(page: str) -> list[tuple[str, int, Section]]:
+    """(text, characters of it in links, section) of each block."""
+    blocks, parts, links, anchors = [], [], 0, 0
+    around, opaque, at = OpenElements(), "", 0
 
     def close() -> None:
         nonlocal parts, links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, links, "outside" if outside else "article" if articles else "page"))
+            blocks.append((text, links, around.sections[-1]))
         parts, links = [], 0
 
     for found in TOKEN.finditer(page):
@@ -78,61 +148,60 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         anchors = 0
         if name in OPAQUE:
             opaque = "" if ends or found[3].endswith("/") else name
-        elif outside:
-            if name == outside:
-                depth_outside += -1 if ends else 1
-            if not depth_outside or name in ARTICLE and not ends and outside not in ARTICLE and not _aside(found[3]):
-                outside, depth_outside = "", 0
-                articles += name in ARTICLE and not ends
         elif ends:
-            articles = max(0, articles - (name in ARTICLE))
-        elif name in OUTSIDE or name == "header" and not articles or name not in VOID and name not in ("body", "html") and _aside(found[3]):
-            outside, depth_outside = name, 1
+            around.end(name)
         else:
-            articles += name in ARTICLE
+            around.start(name, found[3])
     if not opaque:
         parts.append(page[at:])
     close()
     return blocks
 
 
-def _aside(attributes: str) -> bool:
-    return any(word in ASIDE for hint in HINT.findall(attributes) for word in re.split(r"[\W_]+", "".join(hint).lower()))
+def _mark(attributes: str) -> str:
+    """What the words of class, id and role speak for, if not for the article."""
+    names = (re.split(r"[\W_]+", name.lower()) for hint in HINT.findall(attributes) for name in "".join(hint).split())
+    words = {word for name in names if name[0] not in HOLDS for word in name}
+    return "other" if words & OTHER_TEXTS else "furniture" if words & FURNITURE else ""
 
 
-def first_pass(text: str, links: int, section: str) -> bool | None:
+def first_pass(text: str, links: int, section: Section) -> bool | None:
     """Whether a block is text; None if it is short and shows neither."""
-    if section == "outside" or links > LINKS * len(text):
+    if section.kind == "outside" or links > LINKS * len(text):
         return False
     words = text.lower().split()
-    if len(text) >= LONG or len(words) >= 8 and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOPS * len(words):
-        return True
-    return None
+    long, rich = len(text) >= LONG, len(words) >= 8 and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOPS * len(words)
+    return True if (long and rich if section.mark else long or rich) else None
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one block a line; empty if there is none or the page is null."""
     blocks = page_blocks(page or "")
-    if any(section == "article" for *_, section in blocks):
-        blocks = [b for b in blocks if b[2] != "page"]
     first = [first_pass(*b) for b in blocks]
     # Nearest decided block of the same section on either side, found in one sweep each way.
     before, after = [None] * len(blocks), [None] * len(blocks)
     for near, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
-        last: dict[str, int] = {}
+        last: dict[Section, int] = {}
         for i in order:
             near[i] = last.get(blocks[i][2])
             if first[i] is not None:
                 last[blocks[i][2]] = i
-    kept = []
+    good = []
     for i, (text, _, section) in enumerate(blocks):
         label = first[i]
         if label is None:
             sides = sorted((abs(i - j), not first[j]) for j in (before[i], after[i]) if j is not None)
-            label = not sides[0][1] if sides else section == "article"
+            label = not sides[0][1] if sides else section == Section("article")
         if label:
-            kept.append(text)
-    return "\n".join(kept)
+            good.append(i)
+    size = lambda chosen: sum(len(blocks[i][0]) for i in chosen)
+    # Comments are often longer than the article, so such parts count only if they hold nearly all text.
+    own = [i for i in good if blocks[i][2].mark != "other"]
+    if size(good) - size(own) < NEARLY_ALL * size(good):
+        good = own
+    article = [i for i in good if blocks[i][2].kind == "article"]
+    good = article if any(section.kind == "article" for *_, section in blocks) else good
+    return "\n".join(blocks[i][0] for i in good)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
