@@ -186,12 +186,14 @@ def main_text(page: str | None) -> str:
             near[i] = last.get(blocks[i][2])
             if first[i] is not None:
                 last[blocks[i][2]] = i
-    good = []
+    good, by_section = [], set()
     for i, (text, _, section) in enumerate(blocks):
         label = first[i]
         if label is None:
             sides = sorted((abs(i - j), not first[j]) for j in (before[i], after[i]) if j is not None)
             label = not sides[0][1] if sides else section == Section("article")
+            if label and not sides:
+                by_section.add(i)
         if label:
             good.append(i)
     size = lambda chosen: sum(len(blocks[i][0]) for i in chosen)
@@ -200,7 +202,8 @@ def main_text(page: str | None) -> str:
     if size(good) - size(own) < NEARLY_ALL * size(good):
         good = own
     article = [i for i in good if blocks[i][2].kind == "article"]
-    good = article if any(section.kind == "article" for *_, section in blocks) else good
+    # An article element that holds little of the text is a teaser; its short lines had only the element to speak for them.
+    good = article if 2 * size(article) >= size(good) else [i for i in good if i not in by_section]
     return "\n".join(blocks[i][0] for i in good)
 
 
