@@ -4,7 +4,9 @@ Texts are turned into templates: numbers, units after numbers, and names (capita
 sentence) become typed placeholders.  Windows of template words are joined by hash with those of
 the benchmark.  A document leaks an item when it holds at least half of the item's windows and its
 values fit: each value of the item stands for one value of the document and the other way round.
-A document that repeats the item's own values fits in any case.
+A document that repeats the item's own values fits in any case.  Values are compared per occurrence,
+as a document may hold the same question several times with different values.  Windows of one
+occurrence lie about as far into the document as into the item, give or take the same distance.
 
 Documents' windows are first held against a bitmap of the benchmark's, whose size is fixed, so only
 windows that a benchmark item may hold are written out and joined.
@@ -12,6 +14,9 @@ windows that a benchmark item may hold are written out and joined.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +66,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None):
-    """(plain, key, slots) of each window of words that may be in the bitmap.
+    """(size, plain, key, place, slots) of each window of words that may be in the bitmap.
 
     Plain windows are those of the text itself.  Template windows must be words for at least half;
     their ``slots`` are the values that the placeholders stand for, in order.
@@ -80,37 +85,91 @@ def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None
                 take &= bitmap[(keys & U((1 << BITS) - 1)).astype(np.int64)]
             for at in np.flatnonzero(take):
                 slots = () if plain else values[at:at + size][slot[at:at + size]].view(np.int64).tolist()
-                yield plain, int(keys[at].view(np.int64)), tuple(slots)
+                yield size, plain, int(keys[at].view(np.int64)), int(at), slots
 
 
-KINDS = "plain boolean, key long, slots array<long>"
+KINDS = "version long, size int, plain boolean, key long, place int, slots array<long>"
 
 
 def _emit(sizes_of, bitmap, column: str):
+    names = [column, "version", "size", "plain", "key", "place", "slots"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+
     def run(batches):
         bits = None if bitmap is None else np.unpackbits(bitmap.value, bitorder="little").view(bool)
         for batch in batches:
-            rows = [(i, *found) for i, text in zip(batch.column(column).to_pylist(), batch.column("text"), strict=True)
-                    for found in set(windows(text.as_py(), sizes_of(text), bits))]
-            ids, plain, keys, slots = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(plain, pa.bool_()), pa.array(keys, pa.int64()),
-                 pa.array(slots, pa.list_(pa.int64()))], [column, "plain", "key", "slots"])
+            rows = [(i, version, *found)
+                    for i, version, text in zip(*(batch.column(c).to_pylist() for c in (column, "version", "text")), strict=True)
+                    for found in windows(text, sizes_of(text), bits)]
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * 7, types)], names)
+
     return run
 
 
 def _own_size(text) -> list[int]:
-    n = len(template(text.as_py())[0])
+    n = len(template(text)[0])
     return [min(WINDOW, n)] if n >= LEAST_WORDS else []
 
 
+def agree(pairs) -> bool:
+    """Whether each value on one side stands for one on the other."""
+    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
+def occurrences(told: dict[int, list], reach: int):
+    """The places of the item that each occurrence covers with values that fit.
+
+    ``told`` holds (place, value pairs) of template windows by how much further they lie in the
+    document than in the item.  An occurrence starts from one such distance and takes in others
+    within ``reach``, where words were put in or left out, as far as their values fit.
+    """
+    pairs = {far: {pair for _, found in matches for pair in found} for far, matches in told.items()}
+    if agree(set().union(*pairs.values())):
+        yield {place for matches in told.values() for place, _ in matches}
+        return
+    order, taken = sorted(told), set()
+    for start in sorted(told, key=lambda far: -len(told[far])):
+        if start in taken or not agree(pairs[start]):
+            continue
+        known, covered = set(pairs[start]), {place for place, _ in told[start]}
+        near = order[bisect_left(order, start - reach):bisect_right(order, start + reach)]
+        for far in sorted(near, key=lambda far: (-len(told[far]), abs(far - start))):
+            if agree(known | pairs[far]):
+                known |= pairs[far]
+                covered |= {place for place, _ in told[far]}
+                taken.add(far)
+        yield covered
+
+
+def judge(matches: list[dict], n_windows: int, coverage: float) -> tuple[float, bool] | None:
+    """(coverage, same_values) of an item in a document from their common windows; None if it is no leak."""
+    equal = {m["place"] for m in matches if m["plain"]}
+    told = defaultdict(list)
+    for m in matches:
+        if not m["plain"]:
+            told[m["at"] - m["place"]].append((m["place"], set(zip(m["item"], m["doc"], strict=True))))
+    most = max((len(equal | covered) for covered in occurrences(told, n_windows)), default=len(equal))
+    return (most / n_windows, len(equal) >= coverage * n_windows) if most >= coverage * n_windows else None
+
+
+def _judge_all(coverage: float):
+    def run(batches):
+        for batch in batches:
+            rows = [(doc, item, *found) for doc, item, n, matches in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    if (found := judge(matches, n, coverage))]
+            columns = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
+                                             ["doc_id", "item_id", "coverage", "same_values"])
+    return run
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, same_values) for every document and benchmark item that it leaks.
 
     Null and empty texts leak nothing, nor do items of fewer than five words or with a null id.
     Repeated rows of either table count once.
     """
-    known = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
+    known = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", F.xxhash64("text").alias("version")).where("item_id is not null")
     items = settle(known.mapInArrow(_emit(_own_size, None, "item_id"), f"item_id long, {KINDS}").distinct())
     place = F.col("key").bitwiseAND((1 << BITS) - 1)
     # At most 2**BITS / 32768 rows of 4096 bytes, however many items there are.
@@ -120,25 +179,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     for row in pages:
         bits[row.page] = np.frombuffer(row.bits, np.uint8)
     bitmap = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
-    short = known.select(F.size(F.split(F.trim("text"), r"\P{Alnum}+")).alias("n")).where(F.col("n") <= 2 * WINDOW).limit(1).count()
-    sizes = list(range(LEAST_WORDS, WINDOW + 1)) if short else [WINDOW]
-    held = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())  # WINDOW and those of shorter items
+    held = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
             .mapInArrow(_emit(lambda _: sizes, bitmap, "doc_id"), f"doc_id long, {KINDS}"))
-    pair = F.explode_outer(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))).alias("pair")
-    joined = (held.alias("d").join(items.alias("i"), (F.col("d.key") == F.col("i.key")) & (F.col("d.plain") == F.col("i.plain")))
-              .select("doc_id", "item_id", F.col("d.plain").alias("plain"), F.col("d.key").alias("key"), pair))
-    # What is gathered for a document and an item is bounded by the item's length and its values.
-    count = lambda column: F.size(F.collect_set(column))
-    keys = lambda plain: F.when(F.col("plain") == plain, F.col("key"))
-    matched = joined.groupBy("doc_id", "item_id").agg(
-        count(keys(True)).alias("equal"), count(keys(False)).alias("like"),
-        count(F.when(F.col("pair.item").isNotNull(), F.col("pair"))).alias("pairs"),
-        count(F.col("pair.item")).alias("item_values"), count(F.col("pair.doc")).alias("doc_values"))
-    totals = items.groupBy("item_id").agg(F.count_distinct(keys(True)).alias("windows"))
-    fits = (F.col("pairs") == F.col("item_values")) & (F.col("pairs") == F.col("doc_values"))
-    share = F.least(F.lit(1.0), F.greatest(F.col("equal"), F.when(fits, F.col("equal") + F.col("like")).otherwise(0)) / F.col("windows"))
-    return (matched.join(totals, "item_id").where(share >= coverage)
-            .select("doc_id", "item_id", share.alias("coverage"), (F.col("equal") >= coverage * F.col("windows")).alias("same_values")))
+    match = F.struct(F.col("d.plain").alias("plain"), F.col("d.place").alias("at"), F.col("i.place").alias("place"),
+                     F.col("d.slots").alias("doc"), F.col("i.slots").alias("item"))
+    text = ["doc_id", F.col("d.version").alias("doc_version"), "item_id", F.col("i.version").alias("version")]
+    matched = (held.alias("d").join(items.alias("i"), (F.col("d.key") == F.col("i.key")) & (F.col("d.plain") == F.col("i.plain")))
+               .select(*text, match.alias("match")).groupBy("doc_id", "doc_version", "item_id", "version")
+               .agg(F.collect_set("match").alias("matches")))
+    totals = items.groupBy("item_id", "version").agg((F.max("place") + 1).alias("windows"))
+    enough = F.size("matches") >= coverage * F.col("windows")
+    return (matched.join(totals, ["item_id", "version"]).where(enough).select("doc_id", "item_id", "windows", "matches")
+            .mapInArrow(_judge_all(coverage), "doc_id long, item_id long, coverage double, same_values boolean")
+            .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("same_values").alias("same_values")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
