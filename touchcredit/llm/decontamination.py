@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, units after numbers, and names (capita
 sentence) become typed placeholders.  Windows of template words are joined by hash with those of
 the benchmark.  A document leaks an item when it holds at least half of the item's windows and its
 values fit: each value of the item stands for one value of the document and the other way round.
-A document that repeats the item's own values fits in any case.  Values are compared per occurrence,
+A document that repeats the item's own values fits in any case.  A run of 40 words of the item is a
+leak too, however long the item is.  Values are compared per occurrence,
 as a document may hold the same question several times with different values.  Windows of one
 occurrence lie about as far into the document as into the item, give or take the same distance.
 
@@ -28,6 +29,7 @@ from touchcredit.llm.tables import read_table, settle
 WINDOW = 8
 LEAST_WORDS = 5  # a shorter item is ordinary speech and proves nothing
 COVERAGE = 0.5
+LONG_RUN = 40 - WINDOW + 1  # windows in a row that are a leak whatever share of the item they are
 BITS = 24  # size of the bitmap, as a power of two
 
 UNITS = """
@@ -141,15 +143,30 @@ def occurrences(told: dict[int, list], reach: int):
         yield covered
 
 
+def longest_run(places) -> int:
+    """The most places in a row."""
+    places = np.unique(np.fromiter(places, np.int64))
+    breaks = np.flatnonzero(np.diff(places) != 1) + 1
+    return int(np.diff(np.concatenate([[0], breaks, [len(places)]])).max())
+
+
 def judge(matches: list[dict], n_windows: int, coverage: float) -> tuple[float, bool] | None:
     """(coverage, same_values) of an item in a document from their common windows; None if it is no leak."""
-    equal = {m["place"] for m in matches if m["plain"]}
-    told = defaultdict(list)
+    equal, told = defaultdict(set), defaultdict(list)
     for m in matches:
-        if not m["plain"]:
-            told[m["at"] - m["place"]].append((m["place"], set(zip(m["item"], m["doc"], strict=True))))
-    most = max((len(equal | covered) for covered in occurrences(told, n_windows)), default=len(equal))
-    return (most / n_windows, len(equal) >= coverage * n_windows) if most >= coverage * n_windows else None
+        far = m["at"] - m["place"]
+        if m["plain"]:
+            equal[far].add(m["place"])
+        else:
+            told[far].append((m["place"], set(zip(m["item"], m["doc"], strict=True))))
+    held = set().union(*equal.values())
+    most = max((len(held | covered) for covered in occurrences(told, n_windows)), default=len(held))
+    same = len(held) >= coverage * n_windows or any(longest_run(places) >= LONG_RUN for places in equal.values())
+    fitting = (equal.get(far, set()) | {place for place, _ in found} for far, found in told.items()
+               if agree(set().union(*(pairs for _, pairs in found))))
+    if same or most >= coverage * n_windows or any(longest_run(places) >= LONG_RUN for places in fitting):
+        return most / n_windows, same
+    return None
 
 
 def _judge_all(coverage: float):
@@ -189,7 +206,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                .select(*text, match.alias("match")).groupBy("doc_id", "doc_version", "item_id", "version")
                .agg(F.collect_set("match").alias("matches")))
     totals = items.groupBy("item_id", "version").agg((F.max("place") + 1).alias("windows"))
-    enough = F.size("matches") >= coverage * F.col("windows")
+    enough = F.size("matches") >= F.least(coverage * F.col("windows"), F.lit(LONG_RUN))
     return (matched.join(totals, ["item_id", "version"]).where(enough).select("doc_id", "item_id", "windows", "matches")
             .mapInArrow(_judge_all(coverage), "doc_id long, item_id long, coverage double, same_values boolean")
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("same_values").alias("same_values")))
