@@ -1,7 +1,8 @@
 """Benchmark decontamination that also catches re-parameterised questions.
 
 Texts are turned into templates: numbers, units after numbers, and names (capitals inside a
-sentence) become typed placeholders.  Windows of template words are joined by hash with those of
+sentence) become typed placeholders.  The first word of a sentence may be a name or not, so windows
+with such a word are taken both ways.  Windows of template words are joined by hash with those of
 the benchmark.  A document leaks an item when it holds at least half of the item's windows and its
 values fit: each value of the item stands for one value of the document and the other way round.
 A document that repeats the item's own values fits in any case.  A run of 40 words of the item is a
@@ -45,13 +46,16 @@ STOP = np.isin(np.arange(256), list(b".!?:\n"))
 UNIT_WORDS = np.sort(run_hashes(np.frombuffer(UNITS.encode(), np.uint8), GAP)[0])
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(template words, original words) of a text, as hashes; case and punctuation do not count."""
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(template words, original words, is a capitalised first word of a sentence) of a text, words as hashes.
+
+    Case and punctuation do not count in the hashes.
+    """
     given = text or ""
     data = np.frombuffer(given.lower().encode(), np.uint8)
     values, start, end = run_hashes(data, GAP)
     if not len(values):
-        return values, values
+        return values, values, np.zeros(0, bool)
     values = values | U(4)
     digits, stops = (np.concatenate([[0], np.cumsum(sign[data])]) for sign in (DIGIT, STOP))
     number = digits[end] > digits[start]
@@ -60,42 +64,52 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     if len(after):
         words[after[np.isin(values[after], UNIT_WORDS | U(4))]] = UNIT
     written = np.frombuffer(given.encode(), np.uint8)
-    if len(written) == len(data):  # else lower case changed lengths, and capitals can't be placed
-        capital = (written[start] != data[start]) | (written[np.minimum(start + 1, end - 1)] != data[np.minimum(start + 1, end - 1)]) & (data[start] >= 128)
-        begins = np.concatenate([[True], stops[start[1:]] > stops[end[:-1]]])
-        words[capital & ~begins & ~number] = NAME
-    return words, values
+    # Lower case can change the length of a word but not the number of words.
+    first = start if len(written) == len(data) else run_hashes(written, GAP)[1]
+    second, second_written = np.minimum(start + 1, len(data) - 1), np.minimum(first + 1, len(written) - 1)
+    capital = (written[first] != data[start]) | (written[second_written] != data[second]) & (data[start] >= 128)
+    begins = np.concatenate([[True], stops[start[1:]] > stops[end[:-1]]])
+    words[capital & ~begins & ~number] = NAME
+    return words, values, capital & begins & ~number
 
 
 def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None):
-    """(size, plain, key, place, slots) of each window of words that may be in the bitmap.
+    """(size, plain, opening, key, place, slots) of each window of words that may be in the bitmap.
 
     Plain windows are those of the text itself.  Template windows must be words for at least half;
-    their ``slots`` are the values that the placeholders stand for, in order.
+    their ``slots`` are the values that the placeholders stand for, in order.  In ``opening`` ones a
+    capitalised first word of a sentence is a name.
     """
-    words, values = template(text)
-    slot = words <= NAME
-    before = np.concatenate([[0], np.cumsum(slot)])
-    for size in sizes:
-        if len(words) < size:
-            continue
-        for plain, row in ((True, values), (False, words)):
+    words, values, opens = template(text)
+    rows = [(True, False, values), (False, False, words)]
+    if opens.any():
+        rows.append((False, True, np.where(opens, NAME, words)))
+    running = lambda signs: np.concatenate([[0], np.cumsum(signs)])
+    opened = running(opens)
+    for plain, opening, row in rows:
+        slot = row <= NAME
+        before = running(slot)
+        for size in sizes:
+            if len(row) < size:
+                continue
             keys = window_hashes(row, size)
             filled = before[size:] - before[:-size]
             take = np.full(len(keys), True) if plain else (filled > 0) & (filled * 2 <= size)
+            if opening:
+                take &= opened[size:] > opened[:-size]
             if bitmap is not None:
                 take &= bitmap[(keys & U((1 << BITS) - 1)).astype(np.int64)]
             for at in np.flatnonzero(take):
                 slots = () if plain else values[at:at + size][slot[at:at + size]].view(np.int64).tolist()
-                yield size, plain, int(keys[at].view(np.int64)), int(at), slots
+                yield size, plain, opening, int(keys[at].view(np.int64)), int(at), slots
 
 
-KINDS = "version long, size int, plain boolean, key long, place int, slots array<long>"
+KINDS = "version long, size int, plain boolean, opening boolean, key long, place int, slots array<long>"
 
 
 def _emit(sizes_of, bitmap, column: str):
-    names = [column, "version", "size", "plain", "key", "place", "slots"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+    names = [column, "version", "size", "plain", "opening", "key", "place", "slots"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
 
     def run(batches):
         bits = None if bitmap is None else np.unpackbits(bitmap.value, bitorder="little").view(bool)
@@ -103,7 +117,7 @@ def _emit(sizes_of, bitmap, column: str):
             rows = [(i, version, *found)
                     for i, version, text in zip(*(batch.column(c).to_pylist() for c in (column, "version", "text")), strict=True)
                     for found in windows(text, sizes_of(text), bits)]
-            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * 7, types)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * 8, types)], names)
 
     return run
 
@@ -152,21 +166,25 @@ def longest_run(places) -> int:
 
 def judge(matches: list[dict], n_windows: int, coverage: float) -> tuple[float, bool] | None:
     """(coverage, same_values) of an item in a document from their common windows; None if it is no leak."""
-    equal, told = defaultdict(set), defaultdict(list)
+    equal, told, inside = defaultdict(set), defaultdict(list), defaultdict(list)
     for m in matches:
         far = m["at"] - m["place"]
         if m["plain"]:
             equal[far].add(m["place"])
-        else:
-            told[far].append((m["place"], set(zip(m["item"], m["doc"], strict=True))))
+            continue
+        found = m["place"], set(zip(m["item"], m["doc"], strict=True))
+        told[far].append(found)
+        if not m["opening"]:
+            inside[far].append(found)
     held = set().union(*equal.values())
-    most = max((len(held | covered) for covered in occurrences(told, n_windows)), default=len(held))
     same = len(held) >= coverage * n_windows or any(longest_run(places) >= LONG_RUN for places in equal.values())
-    fitting = (equal.get(far, set()) | {place for place, _ in found} for far, found in told.items()
-               if agree(set().union(*(pairs for _, pairs in found))))
-    if same or most >= coverage * n_windows or any(longest_run(places) >= LONG_RUN for places in fitting):
-        return most / n_windows, same
-    return None
+    most, run = len(held), 0
+    # First words of sentences that are no names may be exchanged freely, so the other windows also count alone.
+    for lines in (told, inside):
+        most = max([most, *(len(held | covered) for covered in occurrences(lines, n_windows))])
+        run = max([run, *(longest_run(equal.get(far, set()) | {place for place, _ in found}) for far, found in lines.items()
+                          if agree(set().union(*(pairs for _, pairs in found))))])
+    return (most / n_windows, same) if same or most >= coverage * n_windows or run >= LONG_RUN else None
 
 
 def _judge_all(coverage: float):
@@ -199,7 +217,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect())  # WINDOW and those of shorter items
     held = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
             .mapInArrow(_emit(lambda _: sizes, bitmap, "doc_id"), f"doc_id long, {KINDS}"))
-    match = F.struct(F.col("d.plain").alias("plain"), F.col("d.place").alias("at"), F.col("i.place").alias("place"),
+    match = F.struct(F.col("d.plain").alias("plain"), (F.col("d.opening") | F.col("i.opening")).alias("opening"), F.col("d.place").alias("at"), F.col("i.place").alias("place"),
                      F.col("d.slots").alias("doc"), F.col("i.slots").alias("item"))
     text = ["doc_id", F.col("d.version").alias("doc_version"), "item_id", F.col("i.version").alias("version")]
     matched = (held.alias("d").join(items.alias("i"), (F.col("d.key") == F.col("i.key")) & (F.col("d.plain") == F.col("i.plain")))
