@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import touches
 from touchcredit.session import fresh_folder
@@ -47,8 +46,8 @@ def test_write_modes(spark, store):
 
 def test_partition_loads_are_idempotent(spark, store):
     rows = touches(spark, [("u", dt.datetime(2024, 1, 1), "i", "A", 0)])
-    store.write_load(rows.withColumn("load_id", F.lit("x")), "b")
-    store.write_load(rows.withColumn("load_id", F.lit("x")), "b")
+    store.write_load(rows, "b", "x")
+    store.write_load(rows, "b", "x")
     assert store.table("b").count() == 1
 
 

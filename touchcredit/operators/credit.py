@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.channels import CONVERSION, NULL_STATE, START
+from touchcredit.functions.channels import CONVERSION, NULL_STATE, START, resolve_channel
 from touchcredit.functions.rounding import half_up_ratio
 from touchcredit.operators import markov as M
-from touchcredit.operators.journeys import order_key, resolved_touches
+from touchcredit.operators.journeys import ORDER_FIELDS, order_key, resolved_touches
 from touchcredit.operators.touch import FIRST_TOUCH, LAST_TOUCH, MARKOV_CHAIN, stack_models
 
 DAY = 24 * 60 * 60 * 1_000_000  # microseconds
@@ -197,3 +197,34 @@ def fractional_shares(touchpoints: DataFrame, half_life_days: int = 7) -> DataFr
     return (credit.withColumn("total", F.sum("journeys").over(Window.partitionBy())).where(known)
             .select("channel", "total", F.inline(rows))
             .select("attribution_model", "channel", F.round(F.col("credit") / F.col("total"), 2).alias("attribution_percent")))
+
+
+def moved_shares(before: DataFrame, after: DataFrame, removed: DataFrame) -> DataFrame:
+    """Exact shares before and after some touches were ``removed``, and how many of them each channel lost.
+
+    A channel without a row on one side has a NULL share there.
+    """
+    key = ["attribution_model", "channel"]
+    lost = removed.groupBy(resolve_channel("channel").alias("channel")).agg(F.count("*").alias("touches_removed"))
+    return (before.withColumnRenamed("share", "share_before").join(after.withColumnRenamed("share", "share_after"), key, "full")
+            .join(lost, "channel", "left")
+            .select(*key, "share_before", "share_after", F.coalesce("touches_removed", F.lit(0)).cast("long").alias("touches_removed")))
+
+
+def touch_credits(touchpoints: DataFrame, half_life_days: int = 7) -> DataFrame:
+    """The credit of every touch with a channel in a converting journey: first touch, last touch, linear and time decay.
+
+    Each of the four adds up to 1 per journey.  Positions count from 1 in touch order.  A touch without a time weighs as
+    much as the user's earliest one.
+    """
+    user = Window.partitionBy("uid")
+    order = user.orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_FIELDS])
+    flagged = F.max(F.when(F.col("conversion").isNotNull(), order_key())).over(user)
+    touches = (resolved_touches(touchpoints).withColumn("outcome", flagged["conversion"])
+               .where((F.col("outcome") == 1) & F.col("channel").isNotNull()).withColumn("at", F.unix_micros("time")))
+    age = F.max("at").over(user) - F.coalesce("at", F.min("at").over(user))
+    weighed = (touches.withColumn("position", F.row_number().over(order).cast("long")).withColumn("n", F.count("*").over(user))
+               .withColumn("weight", F.coalesce(F.pow(F.lit(2.0), -age / (half_life_days * DAY)), F.lit(1.0))))
+    return weighed.select("uid", "position", "time", "channel", (F.col("position") == 1).cast("double").alias("first_touch"),
+                          (F.col("position") == F.col("n")).cast("double").alias("last_touch"), (1 / F.col("n")).alias("linear"),
+                          (F.col("weight") / F.sum("weight").over(user)).alias("time_decay"))

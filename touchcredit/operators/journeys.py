@@ -124,3 +124,25 @@ def journey_summary(touchpoints: DataFrame, keys: Sequence[str] = ("uid",),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.max(F.when(F.col("conversion") == 1, F.col("time"))).alias("last_conversion_time"))
+
+
+def visit_journeys(touchpoints: DataFrame, pause: str = "12 hours") -> DataFrame:
+    """One row per visit: a user's touches up to a pause longer than ``pause``, with path and outcome of these alone.
+
+    Touches without a time are left out; NULL uids are one user.  Visits are numbered from 1 per user in time order.
+    A visit's touches are gathered, never a user's whole history.
+    """
+    # A session ends when nothing comes within the gap, so a pause of exactly ``pause`` has to lie within it.
+    session = F.session_window("time", f"{pause} 1 microsecond")
+    visits = (resolved_touches(touchpoints).where(F.col("time").isNotNull()).groupBy("uid", session)
+              .agg(F.sort_array(F.collect_list(order_key())).alias("touches")))
+    channels = F.filter(F.transform("touches", lambda x: x["channel"]), lambda c: c.isNotNull())
+    flags = F.filter(F.transform("touches", lambda x: x["conversion"]), lambda c: c.isNotNull())
+    shaped = visits.select("uid", F.col("session_window.start").alias("start_time"), F.try_element_at("touches", F.lit(-1))["time"].alias("end_time"),
+                           F.size("touches").cast("long").alias("touches"), channels.alias("channels"),
+                           F.try_element_at(flags, F.lit(-1)).alias("conversion"))
+    return shaped.select(
+        "uid", F.row_number().over(Window.partitionBy("uid").orderBy("start_time")).cast("long").alias("visit"), "start_time", "end_time",
+        "touches", render_path(F.col("channels"), F.col("conversion")).alias("path"),
+        F.try_element_at("channels", F.lit(1)).alias("first_interaction"),
+        F.try_element_at("channels", F.lit(-1)).alias("last_interaction"), "conversion")

@@ -7,8 +7,11 @@ journeys by their channel sequence.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit.functions.channels import RESERVED_STATES, resolve_channel, strip_space
 from touchcredit.functions.rounding import half_up_integer_ratio, half_up_ratio, hundredths
@@ -190,3 +193,41 @@ def post_conversion_touches(touchpoints: DataFrame, summary: DataFrame) -> DataF
     kept = ((F.col("touches_after") > 0) & (F.col("conversion_touches") > 0)) | (F.col("conversion_touches") > 1)
     return (users.where(kept).join(flags, "uid", "left")
             .select("uid", "conversion_touches", "touches_after", "journey_conversion"))
+
+
+def journey_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that compares journeys before and after a merge of the same users.
+
+    inserted and updated: users without and with a journey before.  newly_converting and no_longer_converting: those
+    whose outcome changed; a user with several rows before converted if any of them did.
+    """
+    converts = F.coalesce(F.col("conversion") == 1, F.lit(False)).alias("converts")
+    sides = (before.select("uid", F.lit(True).alias("old"), converts)
+             .unionByName(after.select("uid", F.lit(False).alias("old"), converts)))
+    users = sides.groupBy("uid").agg(F.bool_or("old").alias("held"), F.bool_or(F.col("old") & F.col("converts")).alias("was"),
+                                     F.bool_or(~F.col("old") & F.col("converts")).alias("now"))
+    return users.agg(F.count_if(~F.col("held")).alias("inserted"), F.count_if("held").alias("updated"),
+                     F.count_if(F.col("now") & ~F.col("was")).alias("newly_converting"),
+                     F.count_if(F.col("was") & ~F.col("now")).alias("no_longer_converting"))
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column its type, the table's rows, NULLs and distinct values; maps have no distinct values.
+
+    Values are grouped column by column, so each scan reads one column and equal values are combined before the shuffle.
+    """
+    found = []
+    for table, rows in tables.items():
+        for position, column in enumerate(rows.schema, 1):
+            value = F.col(f"`{column.name}`").alias("value")
+            if isinstance(column.dataType, T.MapType):
+                counts, distinct = rows.select(value.isNull().alias("value")).groupBy("value"), F.lit(None)
+                missing = F.col("value")
+            else:
+                counts, distinct = rows.select(value).groupBy("value"), F.count("value")
+                missing = F.col("value").isNull()
+            found.append(counts.agg(F.count("*").alias("n")).agg(
+                F.lit(table).alias("table_name"), F.lit(column.name).alias("column_name"), F.lit(position).alias("position"),
+                F.lit(column.dataType.simpleString()).alias("data_type"), F.coalesce(F.sum("n"), F.lit(0)).alias("num_rows"),
+                F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("nulls"), distinct.cast("long").alias("distinct_values")))
+    return reduce(DataFrame.unionByName, found)

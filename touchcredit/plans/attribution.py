@@ -28,6 +28,11 @@ def user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.user_journeys(read_touchpoints(spark, data_dir))
 
 
+def visit_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' touches split into visits at pauses of more than twelve hours."""
+    return J.visit_journeys(read_touchpoints(spark, data_dir))
+
+
 def visit_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.visit_order(read_touchpoints(spark, data_dir))
 

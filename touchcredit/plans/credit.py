@@ -50,6 +50,11 @@ def fractional_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.fractional_shares(read_touchpoints(spark, data_dir))
 
 
+def touch_credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit of every single touch in converting journeys."""
+    return C.touch_credits(read_touchpoints(spark, data_dir))
+
+
 def campaign_start_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touches and conversions of each campaign channel in the four weeks before and after the start."""
     return S.start_effect(read_campaigns(spark, data_dir), read_touchpoints(spark, data_dir), days=28)

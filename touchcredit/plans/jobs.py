@@ -13,50 +13,57 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
 from touchcredit.operators import paths as P
 from touchcredit.operators import reports as R
 from touchcredit.operators import spend as S
 from touchcredit.operators import touch as TM
+from touchcredit.session import settle
 from touchcredit.sources import feed as FD
-from touchcredit.sources.catalog import TableStore
-from touchcredit.sources.tables import CAMPAIGN_SCHEMA, TOUCHPOINT_SCHEMA, conform
+from touchcredit.sources.catalog import TableStore, buckets_for
+from touchcredit.sources.csv_files import read_lines, repeated_files
+from touchcredit.sources.tables import BRONZE_SCHEMA, CAMPAIGN_SCHEMA, TOUCH_FIELDS, conform, without_origin
 
 BRONZE = "bronze"
 QUARANTINE = "touch_quarantine"
-FEED_TOUCHES = "feed_touches"
 INGESTED_FILES = "ingested_files"
 GOLD_JOURNEYS = "gold_user_journey"
 GOLD_ATTRIBUTION = "gold_attribution"
 TRANSITION_COUNTS = "markov_state_transitions"
 TRANSITION_MATRIX = "transition_matrix"
 AD_SPEND = "gold_ad_spend"
-INITIAL_LOAD = "initial"
-TOUCH_FIELDS = [f.name for f in TOUCHPOINT_SCHEMA.fields]
+TOUCH_CREDITS = "touch_credits"
+JOURNEY_MERGES = "journey_merges"
+DAILY_ATTRIBUTION = "daily_attribution"
 JOURNEY_TABLE_COLUMNS = ["uid", "path", "first_interaction", "last_interaction", "conversion",
                          "visiting_order"]
 DEFAULT_SPLIT = ("Search Ads", "Social Feed", "Display Network", "Video Preroll", "Email Newsletter")
 
 
 def bronze_touches(store: TableStore) -> DataFrame:
-    """The bronze log with its declared columns (the load id partition column dropped)."""
+    """The bronze log with its declared columns, without the origin of each touch."""
     return store.table(BRONZE).select(*TOUCH_FIELDS)
 
 
 def load_bronze(store: TableStore, touchpoints: DataFrame, reset: bool = False) -> DataFrame:
-    """Store the raw touchpoint log unchanged as the bronze table.
+    """Store the raw touchpoint log unchanged as the bronze table, laid out by user.
 
-    Refuses to replace an existing bronze table unless ``reset``.  The rows
-    form load ``initial``; feed ingests add their own loads beside it.
+    Refuses to replace an existing bronze table unless ``reset``, which also removes what feed loads have added.
     """
     if store.exists(BRONZE) and not reset:
         raise FileExistsError(f"{store.database}.{BRONZE} exists; pass reset=True to reload it")
-    rows = conform(touchpoints, TOUCHPOINT_SCHEMA).withColumn("load_id", F.lit(INITIAL_LOAD))
-    store.write_load(rows, BRONZE)
+    store.save(without_origin(touchpoints), BRONZE, mode="overwrite", keys=["uid"], buckets=buckets_for(touchpoints.count()))
     return bronze_touches(store)
 
 
+def store_journeys(store: TableStore, journeys: DataFrame) -> DataFrame:
+    """Store a journey table that merges will bring up to date, laid out by user."""
+    buckets = buckets_for(store.num_rows(BRONZE)) if store.exists(BRONZE) else 16
+    return store.save(journeys.select(*JOURNEY_TABLE_COLUMNS), GOLD_JOURNEYS, keys=["uid"], buckets=buckets)
+
+
 def build_gold_journeys(store: TableStore, touches: DataFrame | None = None) -> DataFrame:
     """Journeys of all bronze touches, stored range-clustered by uid (created only if absent)."""
     touches = bronze_touches(store) if touches is None else touches
@@ -83,15 +90,16 @@ def refresh_attribution(store: TableStore, feed: DataFrame) -> DataFrame:
     """One refresh: ingest new files, bring the stored journeys up to date, merge all models' shares.
 
     Shares come from every row of the refreshed journey table, read as stored.  Without new files
-    nothing changes.
+    nothing changes.  All tables change at once, so a stopped refresh can be repeated.
     """
-    refresh_journeys(store, ingest_feed(store, feed))
-    journeys = store.table(GOLD_JOURNEYS)
-    matrix = M.transition_matrix(P.hop_counts_from_paths(journeys))
-    markov = M.markov_shares(M.removal_effects(M.conversion_probability(matrix)))
-    shares = TM.stack_models(TM.first_touch(journeys), TM.last_touch(journeys),
-                             markov.select("attribution_model", "channel", "attribution_percent"))
-    return store.upsert(shares, GOLD_ATTRIBUTION, ["attribution_model", "channel"])
+    with store.together():
+        refresh_journeys(store, ingest_feed(store, feed))
+        journeys = store.table(GOLD_JOURNEYS)
+        matrix = M.transition_matrix(P.hop_counts_from_paths(journeys))
+        markov = M.markov_shares(M.removal_effects(M.conversion_probability(matrix)))
+        shares = TM.stack_models(TM.first_touch(journeys), TM.last_touch(journeys),
+                                 markov.select("attribution_model", "channel", "attribution_percent"))
+        return store.upsert(shares, GOLD_ATTRIBUTION, ["attribution_model", "channel"])
 
 
 def spend_report(store: TableStore, campaigns: DataFrame, touches: DataFrame,
@@ -125,37 +133,145 @@ def insert_campaign(store: TableStore, campaigns: DataFrame | None, campaign_id:
 
 
 def ingest_feed(store: TableStore, feed: DataFrame) -> DataFrame:
-    """Validate landed files not yet ingested; append good touches, quarantine the rest.
+    """Validate landed files not yet ingested; append good touches to the bronze log, quarantine the rest.
 
-    Every output is written per file (partition = the file's load id) and a
-    file is marked ingested only after its rows are stored, so a rerun after
-    a stop rewrites the same partitions and adds no touch twice.  Returns the
-    accepted rows of all ingested files with their origin.
+    The log, the quarantine and the list of ingested files change at once, so a rerun after a stop adds no
+    touch twice.  Returns the touches that this run accepted, in the columns of the bronze log.
     """
     if store.exists(INGESTED_FILES):
         feed = feed.join(store.table(INGESTED_FILES).select("file_name"), "file_name", "left_anti")
-    load_id = F.sha1(F.col("file_name"))
-    classified = FD.classify_lines(feed).withColumn("load_id", load_id)
-    staged = store.save(classified, "feed_lines_staged", mode="overwrite")
-    accepted = staged.where(F.col("status") == FD.ACCEPTED)
-    store.write_load(accepted.select(*TOUCH_FIELDS, "load_id"), BRONZE)
-    store.write_load(accepted.select("file_name", "line_no", *TOUCH_FIELDS, "load_id"), FEED_TOUCHES)
-    store.write_load(staged.where(F.col("status") == FD.REJECTED)
-                     .select("file_name", "line_no", "line", "reason", "load_id"), QUARANTINE)
-    files = staged.groupBy("file_name", "load_id").agg(F.min("arrived_at").alias("arrived_at"))
-    store.write_load(files.withColumn("ingested_at", F.current_timestamp()), INGESTED_FILES)
-    return store.table(FEED_TOUCHES).select("file_name", "line_no", *TOUCH_FIELDS)
+    lines = settle(FD.classify_lines(feed))
+    accepted = conform(lines.where(F.col("status") == FD.ACCEPTED), BRONZE_SCHEMA)
+    if lines.isEmpty():
+        return accepted
+    rejected = lines.where(F.col("status") == FD.REJECTED).select("file_name", "line_no", "line", "reason")
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count("*").alias("lines"), F.count_if(F.col("status") == FD.ACCEPTED).alias("accepted"),
+        F.count_if(F.col("status") == FD.REJECTED).alias("rejected"), F.min("time").alias("min_time"), F.max("time").alias("max_time"))
+    with store.together():
+        store.append(accepted, BRONZE, keys=["uid"])
+        store.append(rejected, QUARANTINE)
+        store.append(files, INGESTED_FILES)
+    return accepted
+
+
+def load_folder(store: TableStore, folder: str, name_column: str | None = None) -> DataFrame:
+    """Load the CSV files under ``folder`` that no earlier run has, and report on all files loaded from there.
+
+    One row per file: its lines, how many were accepted and rejected, the span of accepted times, and the first name
+    under which the same content came.  Repeated files are loaded all the same.
+    """
+    lines = read_lines(store.spark, folder, name_column)
+    ingest_feed(store, lines)
+    return (store.table(INGESTED_FILES).join(repeated_files(lines), "file_name")
+            .select("file_name", "lines", "accepted", "rejected", "min_time", "max_time", "repeat_of"))
 
 
 def refresh_journeys(store: TableStore, new_touches: DataFrame) -> DataFrame:
     """Rebuild the full journeys of users with new touches and merge them into the journey table.
 
-    Affected users are the distinct uids of ``new_touches`` (NULL is one
-    uid); each is rebuilt from all of its bronze touches, which must already
-    include the new ones.  Other stored journeys are kept as they are.
+    Affected users are the distinct uids of ``new_touches`` (NULL is one uid); each is rebuilt from all of its
+    bronze touches, which must already include the new ones.  Only buckets of the log with such users are
+    read.  Other stored journeys are kept as they are.
     """
-    affected = new_touches.select("uid").distinct()
-    bronze = bronze_touches(store)
-    theirs = bronze.join(affected, bronze["uid"].eqNullSafe(affected["uid"]), "left_semi")
-    rebuilt = J.user_journeys(theirs).select(*JOURNEY_TABLE_COLUMNS)
+    affected = settle(new_touches.select("uid").distinct())
+    rebuilt = J.user_journeys(store.touched(BRONZE, affected)).select(*JOURNEY_TABLE_COLUMNS)
     return store.upsert(rebuilt, GOLD_JOURNEYS, ["uid"])
+
+
+def start_credit(store: TableStore) -> None:
+    """Count journeys and hops of the whole bronze log, for ``shift_credit`` to keep up to date."""
+    touches = bronze_touches(store)
+    summary = settle(J.journey_summary(touches))
+    with store.together():
+        store.save(C.single_touch_credits(summary), TOUCH_CREDITS, mode="overwrite")
+        store.save(M.transition_counts(touches, summary=summary), TRANSITION_COUNTS, mode="overwrite")
+
+
+def shift_credit(store: TableStore, before: DataFrame, after: DataFrame) -> None:
+    """Bring the stored counts up to date when the touches of some users change from ``before`` to ``after``.
+
+    Their old journeys and hops are subtracted and the new ones added; nobody else's are counted again.  The result equals
+    a count of the whole log.
+    """
+    sides = (after.select(*TOUCH_FIELDS, F.lit(1).alias("sign"))
+             .unionByName(before.select(*TOUCH_FIELDS, F.lit(-1).alias("sign"))))
+    keys = ["uid", "sign"]
+    summary = settle(J.journey_summary(sides, keys))
+    changes = ((TOUCH_CREDITS, C.single_touch_credits(summary, ["sign"]), "n"),
+               (TRANSITION_COUNTS, M.transition_counts(sides, keys, by=["sign"], summary=summary), "cnt"))
+    with store.together():
+        for name, change, count in changes:
+            old = store.table(name)
+            signed = change.withColumn(count, F.col("sign") * F.col(count)).select(*old.columns)
+            new = (old.unionByName(signed).groupBy(*[c for c in old.columns if c != count])
+                   .agg(F.sum(count).cast("long").alias(count)).where(F.col(count) != 0))
+            store.save(new, name, mode="overwrite", operation="MERGE")
+
+
+def merge_day(store: TableStore, day: _dt.date, new_touches: DataFrame) -> None:
+    """Merge the journeys of users with new touches, and log how many came, changed or changed their outcome.
+
+    One row a day goes to the table ``journey_merges``.
+    """
+    affected = settle(new_touches.select("uid").distinct())
+    held = store.touched(GOLD_JOURNEYS, affected)
+    with store.together():
+        refresh_journeys(store, affected)
+        changed = R.journey_changes(held, store.touched(GOLD_JOURNEYS, affected))
+        store.append(changed.select(F.lit(day).alias("load_date"), "inserted", "updated",
+                                    F.lit(store.num_rows(GOLD_JOURNEYS)).cast("long").alias("num_rows"),
+                                    "newly_converting", "no_longer_converting"), JOURNEY_MERGES)
+
+
+def load_days(feed: DataFrame) -> list[_dt.date]:
+    """The dates on which files arrived, in order."""
+    return sorted(r[0] for r in feed.select(F.to_date("arrived_at")).distinct().collect())
+
+
+def merge_daily(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Load the feed day by day and merge each day's users into the stored journeys.  Returns the log of merges."""
+    for day in load_days(feed):
+        with store.together():
+            new = ingest_feed(store, feed.where(F.to_date("arrived_at") == F.lit(day)))
+            merge_day(store, day, new)
+    return store.table(JOURNEY_MERGES)
+
+
+def refresh_daily(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Load the feed day by day; after each day bring journeys, counts and all models' shares up to date.
+
+    A day's tables change at once.  Days already in the table of daily shares are left alone unless new files
+    of theirs have arrived.
+    """
+    for day in load_days(feed):
+        with store.together():
+            log = store.state(BRONZE)
+            new = ingest_feed(store, feed.where(F.to_date("arrived_at") == F.lit(day)))
+            affected = settle(new.select("uid").distinct())
+            if affected.isEmpty():
+                if store.exists(DAILY_ATTRIBUTION) and store.table(DAILY_ATTRIBUTION, labels=[str(day)]).head(1):
+                    continue
+            else:
+                refresh_journeys(store, affected)
+                shift_credit(store, store.touched(BRONZE, affected, log), store.touched(BRONZE, affected))
+            shares = C.rounded_shares(store.table(TOUCH_CREDITS), store.table(TRANSITION_COUNTS))
+            store.write_load(shares.select(F.lit(day).alias("load_date"), "*"), DAILY_ATTRIBUTION, str(day))
+    return store.table(DAILY_ATTRIBUTION)
+
+
+def remove_users(store: TableStore, users: DataFrame) -> DataFrame:
+    """Delete the touches and journeys of ``users`` (uid) and show how far each channel's credit moves.
+
+    Returns (attribution_model, channel, share_before, share_after, touches_removed) with unrounded shares.
+    """
+    users = settle(users.select("uid"))
+    removed = store.touched(BRONZE, users)
+    before = settle(C.exact_shares(store.table(TOUCH_CREDITS), store.table(TRANSITION_COUNTS)))
+    with store.together():
+        store.delete(BRONZE, users)
+        store.delete(GOLD_JOURNEYS, users)
+        shift_credit(store, removed, removed.limit(0))
+        after = C.exact_shares(store.table(TOUCH_CREDITS), store.table(TRANSITION_COUNTS))
+        store.save(C.moved_shares(before, after, removed), "attribution_without_removed", mode="overwrite")
+    return store.table("attribution_without_removed")

@@ -44,6 +44,21 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# The stored log: touches with the landed file and line that they came from, NULL for those of the first load.
+BRONZE_SCHEMA = T.StructType([
+    *TOUCHPOINT_SCHEMA.fields,
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("line_no", T.IntegerType()),
+])
+TOUCH_FIELDS = TOUCHPOINT_SCHEMA.names
+
+
+def without_origin(touchpoints: DataFrame) -> DataFrame:
+    """Touches in the columns of the stored log, with no file or line."""
+    rows = conform(touchpoints, TOUCHPOINT_SCHEMA)
+    return rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA.fields[len(TOUCH_FIELDS):]])
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns, cast to the declared types."""
