@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.operators import contexts as X
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
@@ -50,6 +51,19 @@ def fractional_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.fractional_shares(read_touchpoints(spark, data_dir))
 
 
+def higher_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markov credit when the next step depends on the last three states."""
+    counts = settle(X.context_counts(X.context_hops(read_touchpoints(spark, data_dir), order=3)))
+    shares = M.markov_shares(M.removal_effects(X.conversion_probabilities(counts, order=3)))
+    return shares.select("channel", "probability_without", "removal_effect", "attribution_percent")
+
+
+def markov_order_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well Markov models of order 0 to 4 predict journeys of a quarter of the users from those of the others."""
+    held_out = F.coalesce(F.substring(F.md5("uid"), 1, 1).isin("0", "1", "2", "3"), F.lit(False))
+    return X.order_losses(X.context_hops(read_touchpoints(spark, data_dir), order=4), held_out, most=4)
+
+
 def touch_credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit of every single touch in converting journeys."""
     return C.touch_credits(read_touchpoints(spark, data_dir))
