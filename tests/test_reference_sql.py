@@ -6,10 +6,17 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
-from touchcredit.plans import attribution, paths, spend
+from touchcredit.plans import attribution, credit, paths, spend
 from touchcredit.plans.attribution_sql import ORACLE_SQL
 
 QUERIES = {
+    "weekly_first_touch": paths.weekly_first_touch,
+    "top_converting_paths": paths.top_converting_paths,
+    "touch_quality_report": attribution.touch_quality_report,
+    "channel_name_variants": attribution.channel_name_variants,
+    "journey_snapshot_drift": paths.journey_snapshot_drift,
+    "visit_journeys": attribution.visit_journeys,
+    "touch_credit_ledger": credit.touch_credit_ledger,
     "user_journeys": attribution.user_journeys,
     "visit_order": attribution.visit_order,
     "first_touch": attribution.first_touch,

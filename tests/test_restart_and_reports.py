@@ -92,5 +92,6 @@ def test_stream_does_not_depend_on_batches_or_stops(spark, files_per_batch):
     assert {(r.uid, r.copies, r.file_name) for r in stream.deduplicated().collect()} == \
         {("u1", 2, "1.csv"), ("u1", 1, "1.csv"), ("u2", 1, "3.csv")}
     assert {r.uid: r.channels for r in stream.journeys().collect()} == {"u1": ["C", "A", "B"], "u2": ["A"], "u3": ["C"]}
+    assert rows(stream.conversion_changes()) == [("1.csv", at(1), "u1", True, 3)]
     assert sorted((r.window_start.day, r.channel, r.touches) for r in stream.hourly_touches().collect()) == \
         [(1, "A", 1), (3, "A", 1), (3, "B", 1)]

@@ -59,11 +59,13 @@ def sample_users(touchpoints: DataFrame, rate: float = 0.01, seed: int = 42) ->
     """Touches of a Bernoulli(rate) sample of users, decided per uid by a seeded hash.
 
     Every touch of an included user is kept, so journeys built from the
-    sample are complete.  The same seed always selects the same users.
+    sample are complete.  The same seed always selects the same users.  The user with
+    the smallest hash is always included, so the sample of a log with users is never empty.
     """
     buckets = 1 << 30
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("uid")), F.lit(buckets))
-    return touchpoints.where(h < F.lit(int(rate * buckets)))
+    least = touchpoints.agg(F.greatest(F.min(h), F.lit(int(rate * buckets) - 1)).alias("least"))
+    return touchpoints.join(F.broadcast(least), h <= F.col("least")).drop("least")
 
 
 def hop_counts_from_paths(journeys: DataFrame) -> DataFrame:

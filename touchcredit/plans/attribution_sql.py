@@ -130,7 +130,75 @@ CHANNEL_SPEND_SQL = f"""SELECT campaign_id, trim(e.key, {_WS}) AS channel, e.val
 FROM (SELECT campaign_id, total_spend_in_dollars, unnest(map_entries(channel_spend)) AS e
       FROM campaigns WHERE channel_spend IS NOT NULL)"""
 
+WEEKLY_FIRST_TOUCH_SQL = f"""WITH {_JOURNEYS},
+w AS (SELECT uid, CAST(date_trunc('week', min(time)) AS DATE) AS week_start FROM touchpoints
+      WHERE time IS NOT NULL GROUP BY uid),
+c AS (SELECT week_start, first_ch AS channel, count(*) AS n FROM j JOIN w ON j.uid IS NOT DISTINCT FROM w.uid
+      WHERE conversion = 1 GROUP BY 1, 2),
+s AS (SELECT *, sum(n) OVER (PARTITION BY week_start) AS d FROM c)
+SELECT week_start, channel, CAST(((200 * n + d) // (2 * d)) AS DOUBLE) / 100 AS attribution_percent
+FROM s WHERE channel IS NOT NULL"""
+
+TOP_CONVERTING_PATHS_SQL = f"""WITH {_JOURNEYS},
+c AS (SELECT channels, count(*) FILTER (WHERE conversion = 1) AS conversions, count(*) AS journeys FROM j GROUP BY channels)
+SELECT row_number() OVER (ORDER BY conversions DESC, channels) AS rank, channels, conversions, journeys
+FROM c WHERE conversions > 0 QUALIFY rank <= 20"""
+
+TOUCH_QUALITY_SQL = f"""WITH t AS (SELECT *, trim(channel, {_WS}) AS trimmed FROM touchpoints)
+SELECT unnest(['null_uid', 'null_time', 'null_channel', 'blank_channel', 'reserved_channel', 'untrimmed_channel',
+               'null_conversion', 'bad_conversion', 'repeated_row', 'total_rows']) AS check,
+       unnest([count_if(uid IS NULL), count_if(time IS NULL), count_if(channel IS NULL), count_if(trimmed = ''),
+               count_if(trimmed IN ('Start', 'Conversion', 'Null')), count_if(trimmed != '' AND trimmed != channel),
+               count_if(conversion IS NULL), count_if(conversion NOT IN (0, 1)),
+               count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM touchpoints)), count(*)]) AS failing
+FROM t"""
+
+CHANNEL_NAME_VARIANTS_SQL = f"""SELECT channel AS raw_channel, {_RESOLVED} AS resolved, lower({_RESOLVED}) AS folded, count(*) AS touches
+FROM touchpoints WHERE channel IS NOT NULL GROUP BY channel"""
+
+JOURNEY_SNAPSHOT_DRIFT_SQL = f"""WITH r AS ({USER_JOURNEYS_SQL}),
+s AS (SELECT CASE WHEN s.uid IS NULL THEN 'new' WHEN r.uid IS NULL THEN 'stale'
+                  WHEN (s.path, s.first_interaction, s.last_interaction, s.conversion, s.visiting_order) IS NOT DISTINCT FROM
+                       (r.path, r.first_interaction, r.last_interaction, r.conversion, r.visiting_order) THEN 'same'
+                  ELSE 'changed' END AS status, coalesce(s.uid, r.uid) AS uid
+      FROM (SELECT * FROM journey_snapshot WHERE uid IS NOT NULL) s
+      FULL JOIN (SELECT * FROM r WHERE uid IS NOT NULL) r ON s.uid = r.uid)
+SELECT k.status, count(DISTINCT s.uid) AS users
+FROM (SELECT unnest(['new', 'stale', 'same', 'changed']) AS status) k LEFT JOIN s ON s.status = k.status GROUP BY k.status"""
+
+# A visit ends at a pause of more than twelve hours.
+VISIT_JOURNEYS_SQL = f"""WITH t AS (SELECT uid, time, conversion, {_RESOLVED} AS ch FROM touchpoints WHERE time IS NOT NULL),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 12 HOURS THEN 0 ELSE 1 END AS opens,
+             row_number() OVER w AS rn
+      FROM t WINDOW w AS (PARTITION BY uid ORDER BY time, conversion NULLS FIRST, ch NULLS FIRST)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY uid ORDER BY rn) AS visit FROM g),
+j AS (SELECT uid, visit, min(time) AS start_time, max(time) AS end_time, count(*) AS touches, string_agg(ch, ' > ' ORDER BY rn) AS chs,
+             arg_min(ch, rn) FILTER (WHERE ch IS NOT NULL) AS first_ch, arg_max(ch, rn) FILTER (WHERE ch IS NOT NULL) AS last_ch,
+             arg_max(conversion, rn) FILTER (WHERE conversion IS NOT NULL) AS conversion
+      FROM v GROUP BY uid, visit)
+SELECT uid, visit, start_time, end_time, touches,
+       'Start > ' || CASE WHEN chs IS NULL THEN '' ELSE chs || ' > ' END
+         || CASE WHEN conversion = 1 THEN 'Conversion' ELSE 'Null' END AS path, first_ch, last_ch, conversion
+FROM j"""
+
+TOUCH_CREDIT_LEDGER_SQL = f"""WITH {_JOURNEYS},
+k AS (SELECT o.uid, o.time, o.ch, o.rn, epoch_us(o.time) AS us FROM o JOIN j ON o.uid IS NOT DISTINCT FROM j.uid
+      WHERE j.conversion = 1 AND o.ch IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY rn) AS position, count(*) OVER u AS n,
+             coalesce(pow(2, (coalesce(us, min(us) OVER u) - max(us) OVER u) / (7 * 86400000000.0)), 1) AS weight
+      FROM k WINDOW u AS (PARTITION BY uid))
+SELECT uid, position, time, ch AS channel, CAST(position = 1 AS DOUBLE), CAST(position = n AS DOUBLE), 1 / n,
+       weight / sum(weight) OVER (PARTITION BY uid) AS time_decay
+FROM p"""
+
 ORACLE_SQL = {
+    "weekly_first_touch": WEEKLY_FIRST_TOUCH_SQL,
+    "top_converting_paths": TOP_CONVERTING_PATHS_SQL,
+    "touch_quality_report": TOUCH_QUALITY_SQL,
+    "channel_name_variants": CHANNEL_NAME_VARIANTS_SQL,
+    "journey_snapshot_drift": JOURNEY_SNAPSHOT_DRIFT_SQL,
+    "visit_journeys": VISIT_JOURNEYS_SQL,
+    "touch_credit_ledger": TOUCH_CREDIT_LEDGER_SQL,
     "user_journeys": USER_JOURNEYS_SQL,
     "visit_order": VISIT_ORDER_SQL,
     "first_touch": FIRST_TOUCH_SHARES_SQL,
