@@ -105,9 +105,11 @@ def _written(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with every reported span of ``text`` replaced by ``mark``.
 
-    Overlapping spans become one mark.  A text without spans, and a null text, stay as they are.
+    Overlapping spans become one mark.  A text without spans, and a null text, stay as they are.  Columns may have any name.
     """
-    found = find_secrets(docs).withColumn("__all", _ordered(F.concat("base_spans", "linked_spans")))
+    # The row travels as one column, so that none of its names meets those of the scan.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
+    found = find_secrets(docs.select(row, "text")).withColumn("__all", _ordered(F.concat("base_spans", "linked_spans")))
     text = F.col("text")
 
     def step(acc: Column, s: Column) -> Column:
@@ -120,10 +122,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     clean = F.aggregate("__all", first, step,
                         lambda acc: F.concat(acc["out"], text.substr((acc["at"] + 1).cast("int"), F.length(text))))
     redacted = F.when(F.size("__all") > 0, clean).otherwise(text)
-    out = found.withColumn("text", redacted)
+    out = found.select("__row", redacted.alias("text"))
+    made = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*[f"`{c}`" for c in docs.columns])
+        made["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return out.select(*[made.get(c, F.col("__row")[c].alias(c)) for c in docs.columns])
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

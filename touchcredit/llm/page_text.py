@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.llm.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+MARKUP = re.compile(r"<(?:!--|!\[CDATA\[|[!?]|(/?)([a-zA-Z][\w:-]*))")
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose content is no text of the page
 OPAQUE = frozenset("script style noscript template head title iframe svg canvas object textarea math".split())
-# Elements that never hold the article
-OUTSIDE = frozenset("nav footer aside form button select dialog menu fieldset".split())
+# Elements that never hold the article.  A form may: some sites put the whole page into one.
+OUTSIDE = frozenset("nav footer aside button select dialog menu fieldset".split())
 # Words of class, id and role that speak for page furniture
 FURNITURE = frozenset("""
 banner notice notices alert sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer header masthead
@@ -69,6 +71,67 @@ class Section(NamedTuple):
     kind: str = "page"
     mark: str = ""  # "", "furniture" or "other"
     number: int = 0  # tells marked parts from one another
+    form: int = 0  # the outermost form around it, if any
+
+
+class Tag(NamedTuple):
+    """A piece of markup from ``start`` to ``end``; comments and the like have no name."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def markup(page: str) -> Iterator[Tag]:
+    """All tags, comments and declarations of a page, in time that grows with its length alone.
+
+    What a tag or comment is closed by is looked for once: if a sign doesn't come any more, no later tag looks for it
+    again.  A ``<`` that no ``>`` follows is text.  Quotes hide a ``>`` unless they are never closed.
+    """
+    absent: set[str] = set()
+    quotes = True
+
+    def find(sign: str, at: int) -> int:
+        if sign in absent:
+            return -1
+        place = page.find(sign, at)
+        if place < 0:
+            absent.add(sign)
+        return place
+
+    found = MARKUP.search(page)
+    while found:
+        start, at, name = found.start(), found.end(), found[2]
+        if found[0] == "<!--":
+            end = find("-->", at)
+            end = len(page) if end < 0 else end + 3
+        else:
+            end = find("]]>", at) if found[0] == "<![CDATA[" else -1
+            end = end + 3 if end >= 0 else find(">", at) + 1
+            if not end:
+                return
+            if name and quotes:
+                closed = after_quotes(page, at, end, find)
+                quotes = closed > 0
+                end = closed or end
+        yield Tag(start, end, (name or "").lower(), bool(found[1]), page[at:end - 1] if name else "")
+        found = MARKUP.search(page, end)
+
+
+def after_quotes(page: str, at: int, end: int, find: Callable[[str, int], int]) -> int:
+    """Where a tag ends whose first ``>`` is at ``end`` - 1, if that may lie in quotes; 0 if it never ends then."""
+    while True:
+        opened = min((q for q in (page.find('"', at, end), page.find("'", at, end)) if q >= 0), default=-1)
+        if opened < 0:
+            return end
+        closed = find(page[opened], opened + 1)
+        at = closed + 1 if closed >= 0 else opened + 1
+        if at >= end:
+            end = find(">", at) + 1
+            if not end:
+                return 0
 
 
 class OpenElements:
@@ -79,6 +142,7 @@ class OpenElements:
         self.sections = [Section()]
         self.places: dict[str, list[int]] = {}
         self.marked = 0
+        self.forms = 0
 
     def _last(self, names) -> int:
         return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
@@ -103,14 +167,17 @@ class OpenElements:
         around, mark = self.sections[-1], _mark(attributes)
         if name in ARTICLE:
             # Its own class never speaks against an article, but a comment may be one among comments.
-            section = around if mark and (around.mark or around.kind == "outside") else Section("article")
+            section = around if mark and (around.mark or around.kind == "outside") else Section("article", form=around.form)
         elif around.kind == "outside" or name in OUTSIDE or name == "header" and around.kind != "article":
             section = Section("outside")
         elif mark and around.mark != "other":
             self.marked += 1
-            section = Section(around.kind, mark, self.marked)
+            section = Section(around.kind, mark, self.marked, around.form)
         else:
             section = around
+        if name == "form" and not section.form and section.kind != "outside":
+            self.forms += 1
+            section = section._replace(form=self.forms)
         self.places.setdefault(name, []).append(len(self.names))
         self.names.append(name)
         self.sections.append(section)
@@ -128,14 +195,14 @@ def page_blocks(page: str) -> list[tuple[str, int, Section]]:
             blocks.append((text, links, around.sections[-1]))
         parts, links = [], 0
 
-    for found in TOKEN.finditer(page):
-        if not opaque and found.start() > at:
-            parts.append(page[at:found.start()])
+    for found in markup(page):
+        if not opaque and found.start > at:
+            parts.append(page[at:found.start])
             links += len(parts[-1].strip()) if anchors else 0
-        at = found.end()
-        if not found[2]:
+        at = found.end
+        if not found.name:
             continue
-        name, ends = found[2].lower(), bool(found[1])
+        name, ends = found.name, found.closes
         if opaque:
             opaque = "" if ends and name == opaque else opaque
             continue
@@ -147,11 +214,11 @@ def page_blocks(page: str) -> list[tuple[str, int, Section]]:
         close()
         anchors = 0
         if name in OPAQUE:
-            opaque = "" if ends or found[3].endswith("/") else name
+            opaque = "" if ends or found.attributes.endswith("/") else name
         elif ends:
             around.end(name)
         else:
-            around.start(name, found[3])
+            around.start(name, found.attributes)
     if not opaque:
         parts.append(page[at:])
     close()
@@ -191,12 +258,18 @@ def main_text(page: str | None) -> str:
         label = first[i]
         if label is None:
             sides = sorted((abs(i - j), not first[j]) for j in (before[i], after[i]) if j is not None)
-            label = not sides[0][1] if sides else section == Section("article")
+            label = not sides[0][1] if sides else section == Section("article", form=section.form)
             if label and not sides:
                 by_section.add(i)
         if label:
             good.append(i)
     size = lambda chosen: sum(len(blocks[i][0]) for i in chosen)
+    # A form that holds most of the text is the page; any other is a form.
+    forms = Counter()
+    for i in good:
+        forms[blocks[i][2].form] += len(blocks[i][0])
+    page_form = {0} | {form for form, held in forms.items() if 2 * held > forms.total()}
+    good = [i for i in good if blocks[i][2].form in page_form]
     # Comments are often longer than the article, so such parts count only if they hold nearly all text.
     own = [i for i in good if blocks[i][2].mark != "other"]
     if size(good) - size(own) < NEARLY_ALL * size(good):
@@ -208,7 +281,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html)."""
+    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
+
+    A null page has an empty text.  Repeated rows are read each for itself, and other columns are ignored.
+    """
 
     def run(batches):
         for batch in batches:

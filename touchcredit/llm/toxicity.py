@@ -25,10 +25,10 @@ TRAINING_TEXTS = 12_000  # about so many labelled documents are learned from
 LEARNED_WORDS = 100
 NEAR = 4  # words between an insult and the person it is aimed at
 
-# Insults in English, German, French and Spanish
+# Insults in English, German, French and Spanish; none of them is an everyday word of another of these languages
 INSULTS = frozenset("""
 idiot idiots moron morons stupid dumb loser losers pathetic worthless disgusting scum trash garbage clown ugly
-fool freak creep coward liar hate kill die jerk pig filthy vermin imbecile
+fool freak creep coward liar hate kill jerk pig filthy vermin imbecile
 dumm dummkopf trottel abschaum arschloch schwein hure versager verlierer
 idiote imbécile connard salaud ordure crétin débile minable
 idiota estúpido imbécil basura asqueroso patético escoria cerdo
@@ -104,15 +104,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, texts: int = TRAINING_T
     """(doc_id, score, predicted) for every row of ``docs`` (doc_id, text).
 
     ``labelled`` (doc_id, text, toxic) is what may be learned from; rows with a null label or text do
-    not count.  If it holds only one label, or nothing, every score is the share of that label.
+    not count.  Two thirds of them teach the trees, the others calibrate them.  If either part is empty or holds only one
+    label, there is nothing to tell apart, and every score is the share of toxic rows.  Repeated rows are scored each for itself.
     """
     known = labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("double").alias("toxic"))
     share = min(1.0, texts / max(1, known.count()))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = settle(known.where(draw).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))))
-    seen = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    if seen in (0.0, 1.0):
-        return docs.select("doc_id", F.lit(seen).alias("score"), F.lit(int(seen)).alias("predicted"))
+    calibrates = F.col("part") == 0
+    labels = F.count_distinct(F.when(calibrates, F.col("toxic"))), F.count_distinct(F.when(~calibrates, F.col("toxic")))
+    seen, *parts = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), *labels).first()
+    if min(parts) < 2:
+        return docs.select("doc_id", F.lit(seen).alias("score"), F.lit(int(seen >= 0.5)).alias("predicted"))
     learned = telling_words(sample.where("part > 0"))
     features = settle(add_features(sample, learned)).withColumn("features", array_to_vector("features"))
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(features.where("part > 0"))
