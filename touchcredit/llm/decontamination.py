@@ -12,6 +12,10 @@ occurrence lie about as far into the document as into the item, give or take the
 
 Documents' windows are first held against a bitmap of the benchmark's, whose size is fixed, so only
 windows that a benchmark item may hold are written out and joined.
+
+Many items may share an instruction, and many documents hold it.  To join them all would be a waste, as an item that is leaked
+shows it in its rarer windows too: if half of its places must be found, one of the rarer half is among them.  So only the
+rarest places of an item propose documents, and the others are looked up for the proposed pairs alone.
 """
 
 from __future__ import annotations
@@ -21,14 +25,14 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.hashing import U, run_hashes, window_hashes
 from touchcredit.llm.tables import read_table, settle
 
 WINDOW = 8
-LEAST_WORDS = 5  # a shorter item is ordinary speech and proves nothing
+LEAST_WORDS = 5  # a shorter item is ordinary speech, so only a document that says nothing else leaks it
 COVERAGE = 0.5
 LONG_RUN = 40 - WINDOW + 1  # windows in a row that are a leak whatever share of the item they are
 BITS = 24  # size of the bitmap, as a power of two
@@ -90,7 +94,7 @@ def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None
         slot = row <= NAME
         before = running(slot)
         for size in sizes:
-            if len(row) < size:
+            if len(row) < size or size < LEAST_WORDS and (not plain or len(row) > size):
                 continue
             keys = window_hashes(row, size)
             filled = before[size:] - before[:-size]
@@ -124,7 +128,7 @@ def _emit(sizes_of, bitmap, column: str):
 
 def _own_size(text) -> list[int]:
     n = len(template(text)[0])
-    return [min(WINDOW, n)] if n >= LEAST_WORDS else []
+    return [min(WINDOW, n)] if n else []
 
 
 def agree(pairs) -> bool:
@@ -198,11 +202,30 @@ def _judge_all(coverage: float):
     return run
 
 
+def with_proposing(items: DataFrame, coverage: float) -> DataFrame:
+    """The windows of benchmark items with ``windows``, how many places their item has, and whether they ``propose`` documents.
+
+    Whatever leaks an item holds a proposing window of it.  It has ``coverage`` of the item's places, so it can't miss all of the
+    rarest others and one more; or it has ``LONG_RUN`` places in a row, and these hold a whole block of half that length,
+    of which the rarest place proposes.
+    """
+    item = ["item_id", "version"]
+    spread = items.groupBy("key", "plain").agg(F.count_distinct(*item).alias("shared"))
+    places = items.join(spread, ["key", "plain"]).groupBy(*item, "place").agg(F.max("shared").alias("shared"))
+    block = F.floor(F.col("place") / ((LONG_RUN - 1) // 2))
+    rarest = lambda *keys: F.row_number().over(Window.partitionBy(*item, *keys).orderBy("shared", "place"))
+    ranked = (places.withColumn("windows", F.max("place").over(Window.partitionBy(*item)) + 1)
+              .withColumn("block", block).withColumn("rank", rarest()).withColumn("in_block", rarest("block")))
+    spare = F.col("windows") - F.ceil(coverage * F.col("windows")) + 1
+    return items.join(ranked.select(*item, "place", "windows", ((F.col("rank") <= spare) | (F.col("in_block") == 1)).alias("proposes")),
+                      [*item, "place"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, same_values) for every document and benchmark item that it leaks.
 
-    Null and empty texts leak nothing, nor do items of fewer than five words or with a null id.
-    Repeated rows of either table count once.
+    Null and empty texts leak nothing, nor are items with a null id leaked; one of fewer than five words is only by a
+    document that consists of it.  Texts are read whole, whatever their length.  Repeated rows of either table count once.
     """
     known = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", F.xxhash64("text").alias("version")).where("item_id is not null")
     items = settle(known.mapInArrow(_emit(_own_size, None, "item_id"), f"item_id long, {KINDS}").distinct())
@@ -217,15 +240,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect())  # WINDOW and those of shorter items
     held = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version")).where("doc_id is not null")
             .mapInArrow(_emit(lambda _: sizes, bitmap, "doc_id"), f"doc_id long, {KINDS}"))
-    match = F.struct(F.col("d.plain").alias("plain"), (F.col("d.opening") | F.col("i.opening")).alias("opening"), F.col("d.place").alias("at"), F.col("i.place").alias("place"),
+    held, items = settle(held), settle(with_proposing(items, coverage))
+    match = F.struct("plain", (F.col("d.opening") | F.col("i.opening")).alias("opening"), F.col("d.place").alias("at"), F.col("i.place").alias("place"),
                      F.col("d.slots").alias("doc"), F.col("i.slots").alias("item"))
-    text = ["doc_id", F.col("d.version").alias("doc_version"), "item_id", F.col("i.version").alias("version")]
-    matched = (held.alias("d").join(items.alias("i"), (F.col("d.key") == F.col("i.key")) & (F.col("d.plain") == F.col("i.plain")))
-               .select(*text, match.alias("match")).groupBy("doc_id", "doc_version", "item_id", "version")
-               .agg(F.collect_set("match").alias("matches")))
-    totals = items.groupBy("item_id", "version").agg((F.max("place") + 1).alias("windows"))
+    pair = ["doc_id", "doc_version", "item_id", "version"]
+    found = held.withColumnRenamed("version", "doc_version").alias("d")
+    first = settle(found.join(items.where("proposes").alias("i"), ["key", "plain"]).select(*pair, "windows", match.alias("match")))
+    others = first.select(*pair).distinct().join(items.where("not proposes"), ["item_id", "version"]).alias("i")
+    rest = found.join(others, ["doc_id", "doc_version", "key", "plain"]).select(*pair, "windows", match.alias("match"))
+    matched = first.union(rest).groupBy(*pair, "windows").agg(F.collect_set("match").alias("matches"))
     enough = F.size("matches") >= F.least(coverage * F.col("windows"), F.lit(LONG_RUN))
-    return (matched.join(totals, ["item_id", "version"]).where(enough).select("doc_id", "item_id", "windows", "matches")
+    return (matched.where(enough).select("doc_id", "item_id", "windows", "matches")
             .mapInArrow(_judge_all(coverage), "doc_id long, item_id long, coverage double, same_values boolean")
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("same_values").alias("same_values")))
 
