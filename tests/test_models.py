@@ -15,6 +15,7 @@ from touchcredit.operators import contexts as X
 from touchcredit.operators import markov as M
 from touchcredit.operators import paths as P
 from touchcredit.operators import reports as R
+from touchcredit.operators import response
 from touchcredit.operators import spend as S
 from touchcredit.streaming.feed_stream import outcome_changes
 
@@ -135,3 +136,25 @@ def test_column_profile(spark):
     assert sorted(map(tuple, R.column_profile({"t": table, "none": table.limit(0).select("k")}).collect())) == [
         ("none", "k", 1, "string", 0, 0, 0), ("t", "k", 1, "string", 4, 1, 2), ("t", "m", 3, "map<string,double>", 4, 1, None),
         ("t", "v", 2, "array<int>", 4, 1, 3)]
+
+
+def test_response_credit_is_most_likely(spark, log):
+    listed = [(uid, time.timestamp() / 86_400, channel and channel.strip(), flag) for uid, time, _, channel, flag in log if time]
+    end = math.floor(max(t[1] for t in listed)) + 1
+    names = ["A", "B", "C"]
+    exposure = np.array([sum(1 - math.exp(-(end - t) / 7) for _, t, c, _ in listed if c == name) for name in names])
+    won = [(uid, t) for uid, t, _, flag in listed if flag == 1]
+    rates = np.array([[sum(math.exp(-(at - t) / 7) / 7 for u, t, c, _ in listed if u == uid and c == name and t <= at) for name in names]
+                      for uid, at in won])
+    rates = rates[rates.sum(axis=1) > 0]
+    b = np.ones(3)
+    for _ in range(20_000):
+        b *= (rates / (rates @ b)[:, None]).sum(axis=0) / exposure
+    found = {r.channel: r for r in response.response_credit(touches(spark, log)).collect()}
+    for name, x, e in zip(names, b, exposure, strict=True):
+        assert found[name].touches == sum(t[2] == name for t in listed)
+        assert found[name].conversions_per_touch == pytest.approx(x, rel=1e-4, abs=1e-6)
+        assert found[name].attribution_percent == pytest.approx(x * e / len(rates), rel=1e-4, abs=1e-6)
+    none = response.response_credit(touches(spark, [(u, t, i, c, 0) for u, t, i, c, _ in log]))
+    assert {(r.conversions_per_touch, r.attribution_percent) for r in none.collect()} == {(0.0, None)}
+    assert response.response_credit(touches(spark, log).limit(0)).count() == 0

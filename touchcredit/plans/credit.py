@@ -11,6 +11,7 @@ from touchcredit.operators import contexts as X
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
+from touchcredit.operators import response
 from touchcredit.operators import spend as S
 from touchcredit.operators import touch as TM
 from touchcredit.plans import attribution, spend
@@ -64,6 +65,11 @@ def markov_order_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.order_losses(X.context_hops(read_touchpoints(spark, data_dir), order=4), held_out, most=4)
 
 
+def response_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit by how much each touch raises a user's chance to convert in the days after it."""
+    return response.response_credit(read_touchpoints(spark, data_dir))
+
+
 def touch_credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit of every single touch in converting journeys."""
     return C.touch_credits(read_touchpoints(spark, data_dir))
