@@ -7,7 +7,7 @@ import numpy as np
 import corpus_pipeline
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.embedding_duplicates import near_duplicate_vectors
-from touchcredit.llm.shingle_join import similar_documents
+from touchcredit.llm.shingle_join import boundary, list_keys, similar_documents
 
 
 def components(nodes, linked):
@@ -74,3 +74,19 @@ def test_components_of_chains_and_hubs(spark):
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(51)}, **{i: 100 for i in range(100, 160)}}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_linked_sets_always_share_a_list():
+    # Pairs of sets at or just above the threshold, differing in as many shingles as a link allows.
+    rnd = np.random.RandomState(5)
+    for percent in (70, 80, 85, 95, 100):
+        light = boundary(percent)
+        for size in [*range(1, 60), *rnd.randint(60, 2000, 60)]:
+            lost = next(x for x in range(size, -1, -1) if 100 * (size - x) >= percent * size)
+            lost = rnd.randint(0, lost + 1)
+            added = 100 * (size - lost) // percent - size
+            values = np.sort(np.frombuffer(rnd.bytes(8 * (size + added)), np.uint64))
+            values = values[rnd.permutation(len(values))]
+            one, other = np.sort(values[:size]), np.sort(values[lost:])
+            assert 100 * (size - lost) >= percent * len(values)
+            assert len(np.intersect1d(list_keys(one, light, percent), list_keys(other, light, percent)))

@@ -2,14 +2,15 @@
 
 Two documents link when the Jaccard similarity of their sets of word shingles reaches a threshold.
 
-* Documents with equal sets are one set from the start.
+* Documents with equal sets are one set once sets are compared.
 * Light (small) sets are posted under each of their subsets of the sizes that a link requires, so
   linked light sets meet for certain.
-* Heavy (large) sets are posted in inverted lists.  Posting every shingle would let a common passage
-  tie everything together, so a list's key is made of the four shingles that come first in one of
-  several random orders, 24 at 85 percent and more at lower thresholds.  Two sets at the threshold miss
-  each other in all lists with a probability of 2 in 100 million, more similar ones more rarely.
-* The boundary is the largest size at which a set has no more subsets to post than lists.
+* Heavy (large) sets are posted in inverted lists.  A list per shingle would let a common passage
+  tie everything together, so a set is dealt over slices by the hash of its shingles, and a list holds
+  the sets that have a whole slice in common.  There are more slices than two linked sets can have
+  different shingles, so at least one slice is the same in both: they meet for certain, too.
+* A list of subsets holds hardly any sets that don't link, a list of slices may.  The boundary is the
+  largest size at which avoiding such comparisons costs no more than ``SUBSETS`` postings.
 
 Sets that share a list form families.  Inside a family all pairs are compared exactly, in blocks;
 only links to the smallest member leave a block, never all pairs.
@@ -17,11 +18,13 @@ only links to the smallest member leave a block, never all pairs.
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import ceil, comb, log
+from functools import cache
+from itertools import combinations, count
+from math import comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +35,10 @@ from touchcredit.llm.tables import read_table, settle
 
 WORDS = 4
 PERCENT = 85
-DEPTH, MISSED = 4, 2.1e-8
+LEAST_PERCENT = 70
+SUBSETS = 24
 BLOCK = 512
+POSTINGS = 2_000_000
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -47,41 +52,112 @@ def subset_sizes(n: int, percent: int = PERCENT) -> list[int]:
     return sorted({-(-percent * (n + m) // (100 + percent)) for m in partners})
 
 
-def list_count(percent: int = PERCENT) -> int:
-    """So many lists that two sets at the threshold share none with a probability of MISSED at most."""
-    return ceil(log(MISSED) / log(1 - (percent / 100) ** DEPTH)) if percent < 100 else 1
+@cache
+def boundary(percent: int = PERCENT) -> int:
+    """The largest light size: beyond it a set has more than SUBSETS subsets to post."""
+    return next(n for n in count(1) if n == SUBSETS or sum(
+        comb(n + 1, c) for c in subset_sizes(n + 1, percent) if c <= n + 1) > SUBSETS)
 
 
-def boundary(percent: int = PERCENT) -> int:
-    """The largest light size: beyond it a set has more subsets to post than there are lists."""
-    n = 1
-    while sum(comb(n + 1, c) for c in subset_sizes(n + 1, percent) if c <= n + 1) <= list_count(percent):
-        n += 1
-    return n
+@cache
+def size_class(n: int, percent: int = PERCENT) -> tuple[int, int, int]:
+    """(class, slices, most differences) for sets of size n; class 0 holds the light sets.
+
+    A class reaches to one and a half times the size of the one before, so a set and its partners lie in
+    neighbouring classes.  Slices that hold nothing tell nothing, so there are some more than needed.
+    """
+    place, below, top = 0, 0, boundary(percent)
+    while n > top:
+        place, below, top = place + 1, top, top * 3 // 2
+    apart = 2 * top * (100 - percent) // (100 + percent)
+    least = percent * (below + 1) / 100
+    slices = apart + 1
+    while place:
+        # The number of filled slices when ``least`` shingles fall into them at random, less its deviation.
+        empty = exp(-least / slices)
+        filled = slices * (1 - empty) - sqrt(slices * empty * (1 - empty - empty * least / slices))
+        if filled > apart:
+            break
+        slices += 1 + slices // 50
+    return place, slices, apart
+
+
+def slice_keys(spread: np.ndarray, place: int, slices: int, apart: int) -> np.ndarray:
+    """A key for each slice of a set that holds something, for sets of up to ``apart`` differences.
+
+    Should too many slices be empty to be sure of a common one, the set is dealt once more in another
+    way.  Of two linked sets, the one that needs fewer deals has enough filled slices in its last one,
+    and the other took part in that deal.
+    """
+    keys = []
+    for deal in count(1):
+        turned = mixed(spread + np.array([deal], U) * STEP)
+        at = ((turned >> U(32)) * U(slices) >> U(32)).astype(np.int64)
+        total = np.zeros(slices, U)
+        np.add.at(total, at, turned)
+        filled = np.flatnonzero(np.bincount(at, minlength=slices))
+        keys.append(mixed(total[filled] + mixed(filled.astype(U) + U(place << 40) + U(deal << 50))))
+        if len(filled) > apart:
+            return np.concatenate(keys)
 
 
 def list_keys(found: np.ndarray, light: int, percent: int = PERCENT) -> np.ndarray:
     """The keys under which a set is posted."""
-    n, keys = len(found), []
-    if not n:
-        return np.zeros(0, np.int64)
-    if n <= light:
+    n, keys = len(found), [np.zeros(0, U)]
+    if 0 < n <= light:
         for c in subset_sizes(n, percent):
-            picks = np.array(list(combinations(range(n), c)), int).reshape(-1, c)
-            keys.append(mixed(mixed(found)[picks].sum(axis=1, dtype=U) + U(c)) if c <= n else np.zeros(0, U))
-    if 100 * n // percent > light:
-        lists = list_count(percent)
-        orders = mixed(np.arange(1, lists * DEPTH + 1, dtype=U) * STEP) | U(1)
-        least = np.full(len(orders), ~U(0))
-        for at in range(0, n, 4096):
-            np.minimum(least, (found[at:at + 4096, None] * orders).min(axis=0), out=least)
-        key = np.arange(lists, dtype=U)
-        for part in least.reshape(lists, DEPTH).T:
-            key = mixed(key * STEP + part)
-        keys.append(key)
+            if c <= n:
+                picks = np.array(list(combinations(range(n), c)), int).reshape(-1, c)
+                keys.append(mixed(mixed(found)[picks].sum(axis=1, dtype=U) + U(c)))
+    for place in sorted({size_class(m, percent) for m in (n, 100 * n // percent)}):
+        if place[0]:
+            keys.append(slice_keys(found, *place))
     return np.concatenate(keys).view(np.int64)
 
 
+def _meet(lists: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The smallest id of each list, and the distinct links (a, b) of its other ids to that one."""
+    order = np.argsort(lists)
+    lists, ids = lists[order], ids[order]
+    start = np.flatnonzero(np.append(True, lists[1:] != lists[:-1])[:len(lists)])
+    least = np.minimum.reduceat(ids, start) if len(ids) else ids
+    target = np.repeat(least, np.diff(np.append(start, len(ids))))
+    apart = ids != target
+    return lists[start], least, pa.table({"a": ids[apart], "b": target[apart]}).group_by(["a", "b"]).aggregate([])
+
+
+def _post(parts: int):
+    """Rows (part, met, a, b): sets ``a`` stand in lists ``b``, or, if ``met``, share a list with the sets ``b``.
+
+    Of the sets of a batch that share a list only the smallest is posted, so a list that very many sets
+    share stays short.
+    """
+
+    def run(batches):
+        for batch in batches:
+            keys = batch.column("keys")
+            ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(keys.offsets.to_numpy()))
+            lists, least, links = _meet(keys.flatten().to_numpy(), ids)
+            for met, a, b in ((False, least, lists), (True, *(c.to_numpy() for c in links.columns))):
+                part = (mixed((a if met else b).view(U)) % U(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                part = part[order]
+                start = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+                ends = pa.array(np.append(start, len(part)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[start]), pa.array(np.full(len(start), met)),
+                     *[pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (a, b)]], ["part", "met", "a", "b"])
+
+    return run
+
+
+def _links(table: pa.Table) -> pa.Table:
+    """The links among the sets of one part of the lists, and those already found."""
+    flat = lambda rows: [rows.column(c).combine_chunks().flatten().to_numpy() for c in ("a", "b")]
+    posted, met = (flat(table.filter(pc.equal(table.column("met"), kind))) for kind in (False, True))
+    return pa.concat_tables([_meet(posted[1], posted[0])[2], pa.table(met, names=["a", "b"])])
+
+
 def _compare(percent: int, words: int):
     """Exact comparison of the texts of one group of blocks."""
 
@@ -116,8 +192,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     ``component_id`` is the smallest doc_id that links lead to, ``n_links`` the number of documents
     linked directly.  Null, empty and blank texts have no shingles and link with nothing.  A null
-    doc_id gets a null component.  Rows that repeat a doc_id count as copies of one another.
+    doc_id gets a null component.  Rows that repeat a doc_id count as copies of one another.  ``percent``
+    is 70 or more: below, sets would need more slices than they have shingles.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100, not {percent}")
     light = boundary(percent)
 
     def keyed(batches):
@@ -136,18 +215,21 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     sized = settle(texts.mapInArrow(keyed, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"))
     same = ["n_shingles", "sum_a", "sum_b"]
     sets = settle(sized.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                  .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")))
-    posted = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = posted.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
-    families = connected_components(posted.join(shared, "key").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    members = (families.withColumnRenamed("id", "doc_id")
-               .join(sets.select(F.col("set_id").alias("doc_id"), "copies"), "doc_id"))
+                  .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
+    listed = sized.where("n_shingles > 0 and doc_id is not null").select("doc_id", "keys")
+    parts = (listed.agg(F.sum(F.size("keys"))).first()[0] or 0) // POSTINGS + 1
+    met = (listed.mapInArrow(_post(parts), "part int, met boolean, a array<long>, b array<long>")
+           .groupBy("part").applyInArrow(_links, "a long, b long"))
+    members = settle(connected_components(met).withColumnRenamed("id", "doc_id")
+                     .join(sets.select(F.col("set_id").alias("doc_id"), "copies"), "doc_id"))
+    several = members.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = members.join(several, "component_id", "left_semi")
     dealt = pair_blocks(members, ["component_id"], "doc_id", BLOCK).join(texts, "doc_id")
     found = settle(dealt.groupBy("component_id", "first", "second")
                    .applyInArrow(_compare(percent, words), "a long, b long, links long"))
     linked = connected_components(found)
     counted = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
-    classes = (sets.drop("keys").join(linked.withColumnRenamed("id", "set_id"), "set_id", "left")
+    classes = (sets.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left")
                .join(counted, "set_id", "left")
                .select(*same, F.coalesce("component_id", "set_id").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
