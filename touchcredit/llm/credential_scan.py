@@ -13,6 +13,7 @@ shuffled and a document with many spans is nobody else's burden.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -41,6 +42,35 @@ WEAK = {
 SPAN = "array<struct<start:bigint,end:bigint,kind:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _chunked(values: Column) -> Column:
+    """An array in chunks of about the square root of its size, some empty ones last."""
+    return _bound(values, lambda all_: _bound(
+        F.greatest(F.ceil(F.sqrt(F.size(all_))), F.lit(1)).cast("int"), lambda size: F.transform(
+            F.sequence(F.lit(0), size - 1), lambda k: F.slice(all_, k * size + 1, size))))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers under ``join``, whose first argument is null at the start.
+
+    An array grows by copying, so totals are made in chunks and then raised by what came before each chunk.
+    """
+    last = lambda array: F.get(array, F.size(array) - 1)
+    totals = lambda array: F.aggregate(array, F.array().cast("array<bigint>"),
+                                       lambda acc, x: F.concat(acc, F.array(join(last(acc), x))))
+    return _bound(F.transform(_chunked(values), totals), lambda chunks: _bound(
+        totals(F.transform(chunks, last)), lambda before: F.flatten(F.transform(
+            chunks, lambda chunk, k: F.transform(chunk, lambda x: join(F.get(before, k - 1), x))))))
+
+
+def _sum(before: Column, x: Column) -> Column:
+    return F.coalesce(before, F.lit(0).cast("bigint")) + x
+
+
 def _spans(text: Column, kind: str, literals: tuple, test: str, pattern: str, whole: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, kind), in code points, end exclusive.
 
@@ -50,24 +80,36 @@ def _spans(text: Column, kind: str, literals: tuple, test: str, pattern: str, wh
     pairs = f"(?s)(.*?)(?:({pattern})|\\z)"
     gaps = F.regexp_extract_all(text, F.lit(pairs), F.lit(1))
     hits = F.regexp_extract_all(text, F.lit(pairs), F.lit(2))
-
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        found = F.when(pair["hit"].rlike(whole),
-                       F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.coalesce(found, F.array().cast(SPAN))).alias("spans"))
-
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
-    joined = F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), first, step, lambda acc: acc["spans"])
+    lengths = lambda hits: F.zip_with(gaps, hits, lambda gap, hit: (F.length(gap) + F.length(hit)).cast("bigint"))
+    span = lambda hit, end: F.when(hit.rlike(whole), F.struct(
+        (end - F.length(hit)).alias("start"), end.alias("end"), F.lit(kind).alias("kind")))
+    found = _bound(hits, lambda hits: F.filter(F.zip_with(hits, _running(lengths(hits), _sum), span), F.isnotnull))
     possible = text.rlike(test)
     if literals:
         possible = reduce(or_, [text.contains(x) for x in literals]) & possible
-    return F.when(possible, joined).otherwise(F.array().cast(SPAN))
+    return F.when(possible, found).otherwise(F.array()).cast(SPAN)
+
+
+def _beside(weak: Column, others: Column, scope: int, near: bool = True) -> Column:
+    """The weak spans with (or without) another span at most ``scope`` code points away; -1 asks for an overlap.
+
+    One sweep over all spans by start: the furthest end of the others so far and the next start among them decide.
+    """
+    tagged = lambda spans, is_weak: F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), F.lit(is_weak).alias("weak")))
+    held = lambda spans, end: F.transform(spans, lambda s: F.when(~s["weak"], s[end]))
 
+    def swept(spans: Column) -> Column:
+        reach = _running(held(spans, "end"), F.greatest)
+        following = F.reverse(_running(F.reverse(held(spans, "start")), F.least))
+        sides = F.zip_with(reach, following, lambda r, f: F.struct(r.alias("reach"), f.alias("next")))
+        close = lambda s, side: (F.coalesce(side["reach"] >= s["start"] - scope, F.lit(False))
+                                 | F.coalesce(side["next"] <= s["end"] + scope, F.lit(False)))
+        return F.filter(F.zip_with(spans, sides, lambda s, side: F.when(
+            s["weak"] & (close(s, side) == near),
+            F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))), F.isnotnull)
 
-def _near(spans: Column, span: Column, scope: int) -> Column:
-    return F.exists(spans, lambda s: (s["start"] <= span["end"] + scope) & (span["start"] <= s["end"] + scope))
+    return _bound(F.sort_array(F.concat(tagged(weak, True), tagged(others, False))), swept).cast(SPAN)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -75,16 +117,17 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
 
     A null or empty text has no spans.  Rows are neither dropped nor merged, whatever repeats.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole, none = F.coalesce(F.col(text), F.lit("")), F.array().cast(SPAN)
     found = docs.withColumns({f"__{kind}": _spans(whole, kind, *how) for kind, how in (BASE | WEAK).items()})
-    base = F.concat(*[F.col(f"__{kind}") for kind in BASE])
-    found = found.withColumn("base_spans", _ordered(base))
-    clear = {kind: F.filter(F.col(f"__{kind}"), lambda w: ~_near(F.col("base_spans"), w, -1)) for kind in WEAK}
-    opaque = F.filter(clear["opaque"], lambda w: _near(F.col("__access"), w, scope))
-    found = found.withColumn("__opaque", F.when(F.size("__access") > 0, opaque).otherwise(F.array().cast(SPAN)))
-    parts = F.concat("base_spans", "__opaque")
-    endpoint = F.filter(clear["endpoint"], lambda w: _near(parts, w, scope))
-    found = found.withColumn("__endpoint", F.when(F.size(parts) > 0, endpoint).otherwise(F.array().cast(SPAN)))
+    found = found.withColumn("base_spans", _ordered(F.concat(*[F.col(f"__{kind}") for kind in BASE])))
+
+    def linked(kind: str, parts: Column) -> Column:
+        """Spans of a weak kind that overlap no base span and lie near one of ``parts``."""
+        clear = _beside(F.col(f"__{kind}"), F.col("base_spans"), -1, near=False)
+        return F.when((F.size(f"__{kind}") > 0) & (F.size(parts) > 0), _beside(clear, parts, scope)).otherwise(none)
+
+    found = found.withColumn("__opaque", linked("opaque", F.col("__access")))
+    found = found.withColumn("__endpoint", linked("endpoint", F.concat("base_spans", "__opaque")))
     return (found.withColumn("linked_spans", _ordered(F.concat("__opaque", "__endpoint")))
             .drop(*[f"__{kind}" for kind in BASE | WEAK]))
 
@@ -111,16 +154,21 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
     found = find_secrets(docs.select(row, "text")).withColumn("__all", _ordered(F.concat("base_spans", "linked_spans")))
     text = F.col("text")
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = text.substr((acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        apart = s["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(acc["out"], gap, F.lit(mark))).otherwise(acc["out"]).alias("out"))
-
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("__all", first, step,
-                        lambda acc: F.concat(acc["out"], text.substr((acc["at"] + 1).cast("int"), F.length(text))))
+    piece = lambda whole, start, end: F.substr(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def joined(spans: Column) -> Column:
+        """The text before each mark, cut from one stretch of text per chunk of marks, then the rest of the text."""
+        ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        gaps = F.filter(_bound(ends, lambda ends: F.transform(spans, lambda s, i: F.struct(
+            F.coalesce(F.get(ends, i - 1), F.lit(0).cast("bigint")).alias("start"), s["start"].alias("end")))),
+            lambda gap: gap["start"] <= gap["end"])
+        cut = lambda chunk: _bound(piece(text, chunk[0]["start"], F.get(chunk, F.size(chunk) - 1)["end"]), lambda part: F.transform(
+            chunk, lambda gap: piece(part, gap["start"] - chunk[0]["start"], gap["end"] - chunk[0]["start"])))
+        before = F.flatten(F.transform(F.filter(_chunked(gaps), lambda chunk: F.size(chunk) > 0), cut))
+        rest = piece(text, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.array_join(F.concat(before, F.array(rest)), mark)
+
+    clean = joined(F.col("__all"))
     redacted = F.when(F.size("__all") > 0, clean).otherwise(text)
     out = found.select("__row", redacted.alias("text"))
     made = {"text": F.col("text")}

@@ -1,26 +1,43 @@
 """Contiguous sharding: equal texts stay together and the largest shard is as small as possible.
 
-Texts are ordered by a hash and cut into ``cells`` of that order; a cell is the atomic group, so
-every copy of a text lands in one shard.  Only the cells' sizes, a list of fixed length, reach
-the driver.  There the smallest feasible shard capacity is found by binary search with a greedy
-check, and the order is cut under that capacity.  Row numbers inside a shard come from counts
-per (shard, id bucket), so no shard and no group of copies is ever sorted in one task.
+Texts are ordered by a hash; all copies of a text are one atomic group of that order.  The smallest
+feasible shard capacity is found by binary search with a greedy check, and the order is cut under it.
+
+The groups are too many for the driver, so it sees sizes of ranges of the order.  Ranges in which a cut
+may fall are split further, until only single groups are left there: the capacity is then the smallest
+over all groups, though most of them were never looked at one by one.  Row numbers inside a shard come
+from counts per (shard, id bucket), so no shard and no group of copies is ever sorted in one task.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.tables import read_table, settle
 
-CELL_BITS = 16
+HASH_BITS, FIRST_BITS, SPLIT_BITS = 64, 16, 8
+SPLITS = 256
 SLOT_BUCKETS = 1024
 
 
+class Range(NamedTuple):
+    """A range of the hash order: its first and last hash that occur, their bytes, and the bits that vary in it."""
+
+    first: int
+    last: int
+    size: int
+    bits: int
+
+    @property
+    def single(self) -> bool:
+        return self.first == self.last
+
+
 def shards_needed(ends: list[int], capacity: int, start: int = 0) -> int:
     """How many shards of at most ``capacity`` hold the groups after position ``start``.
 
@@ -71,6 +88,59 @@ def cut_points(sizes: list[int], shards: int) -> list[int]:
     return cuts
 
 
+def undecided(ranges: list[Range], shards: int) -> list[Range]:
+    """Ranges of several groups in which a cut may fall, largest first; none if the capacity can't get smaller."""
+    sizes = [r.size for r in ranges]
+    ends = list(accumulate(sizes))
+    if not ends:
+        return []
+
+    def reach(at: int, capacity: int) -> int:
+        """Where a shard that starts after ``at`` bytes ends at the latest, however the groups of a range lie."""
+        place = bisect_right(ends, at + capacity)
+        if place == len(ends):
+            return ends[-1]
+        return ends[place] - sizes[place] if ranges[place].single else at + capacity
+
+    def reaches(capacity: int) -> list[int]:
+        return list(accumulate(range(shards), lambda at, _: reach(at, capacity), initial=0))[1:]
+
+    top = smallest_capacity(sizes, shards)
+    low, high = max([-(-ends[-1] // shards), *(r.size for r in ranges if r.single)]), top
+    while low < high:
+        middle = (low + high) // 2
+        if reaches(middle)[-1] == ends[-1]:
+            high = middle
+        else:
+            low = middle + 1
+    if low == top:
+        return []
+    found, place = set(), 0
+    for latest in reaches(top):
+        place = bisect_right(ends, (ends[place - 1] if place else 0) + low)
+        found.update(range(place, min(bisect_right(ends, latest) + 1, len(ends))))
+    return sorted((ranges[i] for i in found if not ranges[i].single), key=lambda r: -r.size)
+
+
+def cut_ranges(sized: DataFrame, shards: int) -> list[Range]:
+    """Ranges of the column ``hash``, in order, fine enough for the smallest capacity over all groups of equal hashes.
+
+    Each pass reads at most SPLITS ranges more closely, so the driver's list stays short.
+    """
+    def measured(rows: DataFrame, bits: int) -> list[Range]:
+        found = rows.groupBy(F.shiftright("hash", bits)).agg(F.min("hash"), F.max("hash"), F.sum("size")).collect()
+        return [Range(*r[1:], bits) for r in found]
+
+    ranges = sorted(measured(sized, HASH_BITS - FIRST_BITS))
+    while split := undecided(ranges, shards)[:SPLITS]:
+        kept = set(ranges) - set(split)
+        for bits in {r.bits for r in split}:
+            prefixes = [r.first >> bits for r in split if r.bits == bits]
+            kept.update(measured(sized.where(F.shiftright("hash", bits).isin(prefixes)), bits - SPLIT_BITS))
+        ranges = sorted(kept)
+    return ranges
+
+
 def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """One row per row of ``docs``: (doc_id, size, text_crc32, law, shard, slot, grown_shard).
 
@@ -83,11 +153,11 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).cast("int").alias("cell"),
+        F.xxhash64(text).alias("hash"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS)).cast("int").alias("bucket")))
-    by_cell = {r.cell: r.size for r in sized.groupBy("cell").agg(F.sum("size").alias("size")).collect()}
-    cuts = cut_points([by_cell.get(c, 0) for c in range(1 << CELL_BITS)], shards)
-    shard = sum((F.col("cell") >= cut).cast("int") for cut in cuts) if cuts else F.lit(0)
+    ranges = cut_ranges(sized, shards)
+    starts = [ranges[cut].first for cut in cut_points([r.size for r in ranges], shards) if cut < len(ranges)]
+    shard = sum(((F.col("hash") >= start).cast("int") for start in starts), F.lit(0))
     placed = sized.withColumn("shard", shard)
     counts = placed.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     # At most shards * SLOT_BUCKETS rows, whatever the input's size.
