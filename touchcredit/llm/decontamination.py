@@ -3,7 +3,8 @@
 Texts are turned into templates: numbers, units after numbers, and names (capitals inside a
 sentence) become typed placeholders.  The first word of a sentence may be a name or not, so windows
 with such a word are taken both ways.  Windows of template words are joined by hash with those of
-the benchmark.  A document leaks an item when it holds at least half of the item's windows and its
+the benchmark.  A window that is mostly placeholders says little, so it is widened until it holds as
+many words as any other.  A document leaks an item when it holds at least half of the item's windows and its
 values fit: each value of the item stands for one value of the document and the other way round.
 A document that repeats the item's own values fits in any case.  A run of 40 words of the item is a
 leak too, however long the item is.  Values are compared per occurrence,
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.hashing import U, run_hashes, window_hashes
+from touchcredit.llm.hashing import U, run_hashes, span_hashes, window_hashes
 from touchcredit.llm.tables import read_table, settle
 
 WINDOW = 8
@@ -77,18 +78,35 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, values, capital & begins & ~number
 
 
+def running(signs: np.ndarray) -> np.ndarray:
+    """How many signs are set before each place, and in all."""
+    return np.concatenate([[0], np.cumsum(signs)])
+
+
+def widened(slot: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, start, end) of the windows at ``places``, widened until half a window of words is in them.
+
+    Each is widened towards the end of the text and once more towards its start, as an item may end or begin with its
+    numbers.  What is beyond an item's ends is unknown in a document, so neither way depends on where the text ends.
+    """
+    words, before, least = np.flatnonzero(~slot), running(~slot), -(-size // 2)
+    last, first = before[places] + least - 1, before[places + size] - least
+    on, back = last < len(words), first >= 0
+    return (np.concatenate([places[on], places[back]]), np.concatenate([places[on], words[first[back]]]),
+            np.concatenate([words[last[on]] + 1, places[back] + size]))
+
+
 def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None):
     """(size, plain, opening, key, place, slots) of each window of words that may be in the bitmap.
 
-    Plain windows are those of the text itself.  Template windows must be words for at least half;
-    their ``slots`` are the values that the placeholders stand for, in order.  In ``opening`` ones a
-    capitalised first word of a sentence is a name.
+    Plain windows are those of the text itself.  Template windows must be words for at least half, or are widened;
+    their ``slots`` are the values that the placeholders stand for, in order, before any widening.  In ``opening``
+    ones a capitalised first word of a sentence is a name.
     """
     words, values, opens = template(text)
     rows = [(True, False, values), (False, False, words)]
     if opens.any():
         rows.append((False, True, np.where(opens, NAME, words)))
-    running = lambda signs: np.concatenate([[0], np.cumsum(signs)])
     opened = running(opens)
     for plain, opening, row in rows:
         slot = row <= NAME
@@ -97,15 +115,27 @@ def windows(text: str | None, sizes: list[int], bitmap: np.ndarray | None = None
             if len(row) < size or size < LEAST_WORDS and (not plain or len(row) > size):
                 continue
             keys = window_hashes(row, size)
-            filled = before[size:] - before[:-size]
-            take = np.full(len(keys), True) if plain else (filled > 0) & (filled * 2 <= size)
-            if opening:
-                take &= opened[size:] > opened[:-size]
+            place = np.arange(len(keys))
+            if not plain:
+                filled = before[size:] - before[:-size]
+                take = (filled > 0) & (filled * 2 <= size)
+                if opening:
+                    take &= opened[size:] > opened[:-size]
+                dense = np.flatnonzero(filled * 2 > size)
+                keys, place = keys[take], place[take]
+                if size == WINDOW and len(dense):
+                    at, start, end = widened(slot, dense, size)
+                    fresh = opened[end] > opened[start] if opening else np.full(len(at), True)
+                    at, start, end = at[fresh], start[fresh], end[fresh]
+                    # The same words can be reached from several places, so how far they begin before the place counts too.
+                    keys = np.concatenate([keys, span_hashes(row, start, end) + (at - start).astype(U)])
+                    place = np.concatenate([place, at])
             if bitmap is not None:
-                take &= bitmap[(keys & U((1 << BITS) - 1)).astype(np.int64)]
-            for at in np.flatnonzero(take):
+                held = bitmap[(keys & U((1 << BITS) - 1)).astype(np.int64)]
+                keys, place = keys[held], place[held]
+            for key, at in zip(keys.view(np.int64).tolist(), place.tolist(), strict=True):
                 slots = () if plain else values[at:at + size][slot[at:at + size]].view(np.int64).tolist()
-                yield size, plain, opening, int(keys[at].view(np.int64)), int(at), slots
+                yield size, plain, opening, key, at, slots
 
 
 KINDS = "version long, size int, plain boolean, opening boolean, key long, place int, slots array<long>"

@@ -56,3 +56,11 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         h = h * STEP + words[k:len(words) - size + 1 + k]
     return mixed(h)
+
+
+def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each span of words, in time that does not depend on how long the spans are."""
+    up, down = _powers_to(len(words) + 1)
+    total = np.zeros(len(words) + 1, U)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return mixed((total[end] - total[start]) * down[start] + mixed((end - start).astype(U)))
