@@ -67,22 +67,45 @@ def window_hops(touchpoints: DataFrame, days: int = 30) -> DataFrame:
     Every conversion ends a journey of its own; a user without any has one journey that ends with
     the last touch.  Journeys overlap, but are never laid out.  A touch opens or passes on as many
     journeys as end at or after it and within the window, which is a difference of two running counts.
+
+    The counts run within a (user, hour) and start from sums over the user's other hours, so no task holds
+    all touches of a user.  Ends of journeys are counted in the hour that lies ``days`` before them.
     """
     back = days * DAY
-    user = Window.partitionBy("uid")
-    order = user.orderBy("time", F.col("conversion").asc_nulls_first(), F.col("channel").asc_nulls_first())
-    before, up_to = (order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    known = F.col("channel").isNotNull()
+    user, in_hour, first = Window.partitionBy("user"), Window.partitionBy("user", "hour"), Window.unboundedPreceding
+    by_hour = user.orderBy("hour")
+    order = in_hour.orderBy("at", F.col("conversion").asc_nulls_first(), F.col("channel").asc_nulls_first())
+    before, up_to = (order.rowsBetween(first, end) for end in (-1, 0))
+    earlier = by_hour.rowsBetween(first, -1)
+    known, touch = F.col("channel").isNotNull(), F.struct("at", "conversion", "channel", "reached")
+    hour = F.col("at") - F.pmod("at", F.lit(DAY // 24))
+
     touches = (resolved_touches(touchpoints).where(F.col("time").isNotNull())
-               .withColumn("at", F.unix_micros("time"))
-               .withColumn("converting", F.max(F.coalesce(F.col("conversion") == 1, F.lit(False))).over(user))
-               .withColumn("is_last", F.lead("time").over(order).isNull())
-               .withColumn("ends", F.when(F.col("converting"), F.coalesce(F.col("conversion") == 1, F.lit(False)))
-                           .otherwise(F.col("is_last")).cast("long"))
-               .withColumn("ended", F.coalesce(F.sum("ends").over(before), F.lit(0)))
-               .withColumn("last", F.last(F.when(known, F.struct("channel", "at")), ignorenulls=True).over(up_to))
-               .withColumn("reached", F.sum("ends").over(user.orderBy("at").rangeBetween(Window.unboundedPreceding, back)))
-               .withColumn("previous", F.last(F.when(known, F.struct("channel", "reached")), ignorenulls=True).over(before)))
+               .select(F.coalesce(F.concat(F.lit("u"), "uid"), F.lit("")).alias("user"), F.unix_micros("time").alias("at"),
+                       "conversion", "channel", F.lit(0).alias("stops"))
+               .withColumn("hour", hour).withColumn("won", F.coalesce(F.col("conversion") == 1, F.lit(False)).cast("long")))
+    spans = (touches.groupBy("user", "hour").agg(F.sum("won").alias("wins"), F.max("at").alias("latest"))
+             .withColumn("converting", F.max("wins").over(user) > 0)
+             .withColumn("last_hour", F.col("hour") == F.max("hour").over(user))
+             .withColumn("hour_ends", F.when(F.col("converting"), F.col("wins")).otherwise(F.col("last_hour").cast("long")))
+             .withColumn("ended_before", F.coalesce(F.sum("hour_ends").over(earlier), F.lit(0)))
+             .withColumn("reached_before", F.sum("hour_ends").over(by_hour.rangeBetween(first, back - 1))))
+    stops = (touches.where("won = 1").select("user", "at")
+             .union(spans.where("last_hour and not converting").select("user", "latest"))
+             .select("user", (F.col("at") - back).alias("at"), F.lit(1).alias("stops")).withColumn("hour", hour))
+    counted = (touches.unionByName(stops, allowMissingColumns=True)
+               .withColumn("stopped", F.sum("stops").over(in_hour.orderBy("at").rangeBetween(first, 0)))
+               .where("stops = 0").join(spans.drop("wins", "latest", "hour_ends"), ["user", "hour"])
+               .withColumn("reached", F.col("reached_before") + F.col("stopped")))
+    carried = (counted.groupBy("user", "hour")
+               .agg(F.max(F.when(known, touch)).alias("latest"))
+               .select("user", "hour", F.last("latest", ignorenulls=True).over(earlier).alias("carried")))
+    touches = (counted.join(carried, ["user", "hour"])
+               .withColumn("ends", F.when(F.col("converting"), F.col("won"))
+                           .otherwise((F.col("last_hour") & F.lead("at").over(order).isNull()).cast("long")))
+               .withColumn("ended", F.col("ended_before") + F.coalesce(F.sum("ends").over(before), F.lit(0)))
+               .withColumn("last", F.coalesce(F.last(F.when(known, touch), ignorenulls=True).over(up_to), "carried"))
+               .withColumn("previous", F.coalesce(F.last(F.when(known, touch), ignorenulls=True).over(before), "carried")))
     passed = F.coalesce(F.greatest(F.col("previous.reached") - F.col("ended"), F.lit(0)), F.lit(0))
 
     def hop(start, end, count):
