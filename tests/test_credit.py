@@ -75,8 +75,18 @@ def by_key(df, *values):
     return {(r.attribution_model, r.channel): tuple(r[v] for v in values) for r in df.collect()}
 
 
-def test_window_attribution(spark):
-    rows, back, paths = make_rows(), dt.timedelta(days=30), []
+def busy_rows():
+    """Two users with many touches within an hour, around its borders and 30 days apart to the second."""
+    pick = random.Random(8)
+    return [(pick.choice([None, "busy", "busy", "calm"]),
+             START + dt.timedelta(days=pick.choice([0, 1, 30, 31, 60]), seconds=pick.choice([0, 1, 2, 1800, 3598, 3599, 3600, 3601])), "i",
+             pick.choice(["Email", "Search", "Social", None]), int(pick.random() < 0.2)) for _ in range(300)] + [
+        ("idle", START + dt.timedelta(seconds=n), "i", "Email", 0) for n in (5, 5, 3599, 3600)]
+
+
+@pytest.mark.parametrize("make", [make_rows, busy_rows])
+def test_window_attribution(spark, make):
+    rows, back, paths = make(), dt.timedelta(days=30), []
     for found in journeys_of([r for r in rows if r[1]]).values():
         ends = [i for i, t in enumerate(found) if t[1] == 1]
         for i in ends or [len(found) - 1]:
