@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
+from touchcredit.operators import markov as M
 
 DAY = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
@@ -38,3 +40,18 @@ def test_busy_users_are_those_above_the_limit(spark):
 def test_a_busy_journey_without_channels_has_an_empty_path(spark):
     log = touches(spark).selectExpr("uid", "time", "interaction", "CAST(NULL AS STRING) AS channel", "conversion")
     assert {r.path for r in J.user_journeys(log, busy=10).collect()} <= {"Start > Conversion", "Start > Null"}
+
+
+def test_counts_of_busy_journeys_equal_those_of_others(spark):
+    log = touches(spark)
+    whole = rows(M.journey_counts(log))
+    assert whole and rows(M.journey_counts(log, busy=10)) == whole
+    summary = J.journey_summary(log)
+    assert rows(M.credits_of(M.journey_counts(log))) == rows(C.single_touch_credits(summary))
+    hops = M.state_transitions(log).groupBy("start_state", "end_state").count()
+    assert rows(M.transition_counts(log)) == rows(hops)
+
+
+def test_counting_journeys_moves_each_touch_once(spark):
+    plan = M.journey_counts(touches(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(uid") == 1 and plan.count("Exchange") == 2  # the other one moves counts

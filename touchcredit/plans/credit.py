@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators import contexts as X
 from touchcredit.operators import credit as C
-from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
 from touchcredit.operators import response
 from touchcredit.operators import spend as S
@@ -34,17 +33,15 @@ def journey_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_resolution_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit with case variants of channel names merged, and what the main spelling gets alone."""
-    touchpoints = read_touchpoints(spark, data_dir)
-    return C.folded_shares(settle(C.single_touch_credits(J.journey_summary(touchpoints))),
-                           settle(M.transition_counts(touchpoints)))
+    counts = settle(M.journey_counts(read_touchpoints(spark, data_dir)))
+    return C.folded_shares(M.credits_of(counts), M.hops_of(counts))
 
 
 def attribution_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each channel's share would vary by chance, under each model."""
     touchpoints = read_touchpoints(spark, data_dir).withColumn("part", C.user_part())
-    keys = ["uid", "part"]
-    return C.standard_errors(settle(C.single_touch_credits(J.journey_summary(touchpoints, keys), ["part"])),
-                             settle(M.transition_counts(touchpoints, keys, by=["part"])))
+    counts = settle(M.journey_counts(touchpoints, ["uid", "part"], by=["part"]))
+    return C.standard_errors(M.credits_of(counts), M.hops_of(counts))
 
 
 def fractional_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
