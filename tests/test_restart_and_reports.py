@@ -95,3 +95,16 @@ def test_stream_does_not_depend_on_batches_or_stops(spark, files_per_batch):
     assert rows(stream.conversion_changes()) == [("1.csv", at(1), "u1", True, 3)]
     assert sorted((r.window_start.day, r.channel, r.touches) for r in stream.hourly_touches().collect()) == \
         [(1, "A", 1), (3, "A", 1), (3, "B", 1)]
+
+
+def test_stream_keeps_busy_journeys_in_pieces(spark):
+    landing, name = fresh_folder(spark, "test-landing"), f"s_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(FEED, FEED_SCHEMA).write.parquet(landing)
+    log = touches(spark, [("u1", at(0), "i", "C", 0), ("u3", at(0), "i", "C", 0), ("u3", at(1), "i", "D", 1), ("u3", at(2), "i", "C", None)])
+    stream = FeedStream(TableStore.open(spark, fresh_folder(spark, "test-stream"), name), busy=2)
+    stream.seed(log)
+    assert {r.uid for r in stream.store.table("stream_journeys").collect()} == {"u1"}  # u3 is busy from the start
+    stream.run(spark, landing, fresh_folder(spark, "test-progress"))
+    assert {r.uid for r in stream.store.table("stream_journey_pieces").collect()} == {"u1", "u3"}  # u1 has become so
+    events = stream.deduplicated().select(*log.columns)
+    assert rows(stream.journeys()) == rows(J.user_journeys(log.unionByName(events)))
