@@ -48,6 +48,13 @@ def test_merge_leaves_other_buckets_alone(spark, store):
         store.upsert(source, "t", ["v"])
 
 
+def test_a_table_stays_in_place_when_compared_with_few_keys(spark, store):
+    store.save(spark.range(200).selectExpr("cast(id AS string) AS k", "id AS v"), "t", keys=["k"])
+    found = store.touched("t", spark.createDataFrame([("7",), ("7",), (None,)], "k string").localCheckpoint())
+    assert rows(found) == [("7", 7)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_writes_count_together_or_not_at_all(spark, place):
     store = TableStore.open(spark, *place)
     one = spark.createDataFrame([(1,)], "v int")
