@@ -69,29 +69,41 @@ class WordEncoder(dict):
     Natural text repeats its words, so most of the work is one lookup per word.  A new word is put
     together from its pieces, which are remembered first; the word itself follows if it needed no new
     piece, since rare words seldom return.  The limits only bound memory: a forgotten word is encoded again.
+
+    When the memory is full its words become the ``older`` ones, and those of before are forgotten.  A word that is met
+    again moves back, so frequent words stay and twice the limit is never exceeded.
     """
 
-    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 1_000_000,
+    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int], limit: int = 500_000,
                  longest: int = 100):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.encode_piece, self.special, self.limit, self.longest = encode_piece, special, limit, longest
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
 
     def __missing__(self, word: str) -> bytes:
+        packed = self.older.get(word)
+        if packed is not None:
+            self._remember(word, packed)
+            return packed
         parts = [word] if word.isalpha() else pieces(word)
         if len(parts) > 1:
-            known = all(map(self.__contains__, parts))
+            known = all(part in self or part in self.older for part in parts)
             packed = b"".join(map(self.__getitem__, parts))
         else:
             known = True
             plain = word.isascii() and word.isprintable()  # such letters stand for themselves
             packed = pack_ids(self.encode_piece(word if plain else "".join([LETTERS[b] for b in word.encode()])))
         if known and len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = packed
+            self._remember(word, packed)
         return packed
 
+    def _remember(self, word: str, packed: bytes) -> None:
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[word] = packed
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, four little-endian bytes each; nothing for a null text."""
         if not text:
@@ -188,7 +200,7 @@ class WordBpe:
                 limit, a = rank_a, self.parts[a][1]
             else:
                 limit, b = rank_b + 1, self.parts[b][0]
-        if len(self.fits) > 1_000_000:
+        if len(self.fits) > 250_000:
             self.fits.clear()
         self.fits[left, right] = fits
         return fits
@@ -229,7 +241,7 @@ class WordBpe:
 def load(path: str) -> tuple[WordBpe, WordEncoder]:
     """The vocabulary and its memory of encoded words, once per process."""
     model = WordBpe(path)
-    return model, WordEncoder(model.encode_piece, model.special)
+    return model, WordEncoder(model.encode_piece, model.special, limit=200_000)
 
 
 def vocabulary_path(path: str | None = None) -> str:
