@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
@@ -55,3 +58,22 @@ def test_counts_of_busy_journeys_equal_those_of_others(spark):
 def test_counting_journeys_moves_each_touch_once(spark):
     plan = M.journey_counts(touches(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(uid") == 1 and plan.count("Exchange") == 2  # the other one moves counts
+
+
+def test_credit_of_busy_users_touches_equals_that_of_others(spark):
+    log = touches(spark).withColumn("conversion", F.when(F.col("conversion").isNotNull(), 1))
+    whole, pieces = (sorted(map(tuple, C.touch_credits(log, busy=busy).collect()), key=lambda r: (str(r[0]), r[1])) for busy in (1000, 10))
+    assert len(whole) == 63 and [r[:7] for r in pieces] == [r[:7] for r in whole]
+    assert [r[7] for r in pieces] == pytest.approx([r[7] for r in whole])
+
+
+def test_credit_of_a_busy_user_is_worked_out_by_the_hour(spark):
+    plan = C.touch_credits(touches(spark), busy=10)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user" in plan
+
+
+def test_partitions_hold_few_touches_and_whole_users(spark, monkeypatch):
+    monkeypatch.setattr(J, "TASK_TOUCHES", 10)
+    log = spark.range(400).selectExpr("CAST(id % 100 AS STRING) AS uid")
+    parts = J.busy_apart(log, ["uid"], 50)[1].groupBy("uid", F.spark_partition_id().alias("part")).count().collect()
+    assert len(parts) == 100 and len({r.part for r in parts}) > 20
