@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from touchcredit.operators import contexts as X
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
@@ -60,6 +61,18 @@ def test_counting_journeys_moves_each_touch_once(spark):
     assert plan.count("Exchange hashpartitioning(uid") == 1 and plan.count("Exchange") == 2  # the other one moves counts
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_contexts_of_busy_users_equal_those_of_others(spark, order):
+    log = touches(spark)
+    whole = rows(X.context_hops(log, order))
+    assert whole and rows(X.context_hops(log, order, busy=10)) == whole
+
+
+def test_following_contexts_moves_each_touch_once(spark):
+    plan = X.context_hops(touches(spark), 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_credit_of_busy_users_touches_equals_that_of_others(spark):
     log = touches(spark).withColumn("conversion", F.when(F.col("conversion").isNotNull(), 1))
     whole, pieces = (sorted(map(tuple, C.touch_credits(log, busy=busy).collect()), key=lambda r: (str(r[0]), r[1])) for busy in (1000, 10))

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.channels import CONVERSION, NULL_STATE, START
-from touchcredit.operators.journeys import ORDER_FIELDS, journey_summary, resolved_touches, terminal_state
+from touchcredit.operators.journeys import (
+    BUSY_TOUCHES, ORDER_FIELDS, busy_apart, journey_summary, order_key, resolved_touches, terminal_state,
+)
 
 # The solver runs inside Python workers; shipped by value it needs numpy and pandas there, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,13 +32,38 @@ def _latest(states: Column, n: int) -> Column:
     return F.slice(states, F.greatest(F.size(states) - (n - 1), F.lit(1)), n)
 
 
-def context_hops(touchpoints: DataFrame, order: int) -> DataFrame:
+def context_hops(touchpoints: DataFrame, order: int, busy: int = BUSY_TOUCHES) -> DataFrame:
     """One row per hop: (uid, context, end_state), the context being up to ``order`` latest states.
 
+    Touches are shuffled once, to the others of their user.  Users with more than ``busy`` touches are followed by the hour
+    instead, by many tasks.
+    """
+    long, short = busy_apart(resolved_touches(touchpoints), ["uid"], busy)
+    found = _hops_in_order(short, order)
+    return found if long is None else found.unionByName(_hops_by_hour(long, order))
+
+
+def _hops_in_order(touches: DataFrame, order: int) -> DataFrame:
+    """Hops of users whose touches are put in order by one task each."""
+    user = Window.partitionBy("uid")
+    # Touches without a channel are no states, so they come before all others; their flags count all the same.
+    placed = user.orderBy(F.col("channel").isNotNull(), *[F.col(c).asc_nulls_first() for c in ORDER_FIELDS])
+    flagged = F.max(F.when(F.col("conversion").isNotNull(), order_key())).over(user)
+    before = F.array_compact(F.array(F.lit(START), *[F.lag("channel", back).over(placed) for back in range(order, 0, -1)]))
+    rows = touches.select("uid", "channel", before.alias("before"), flagged["conversion"].alias("conversion"),
+                          F.lead(F.lit(1)).over(placed).isNull().alias("closes"))
+    hop = F.struct(_latest(F.col("before"), order).alias("context"), F.col("channel").alias("end_state"))
+    end = F.struct(_latest(F.array_compact(F.concat("before", F.array("channel"))), order).alias("context"),
+                   terminal_state(F.col("conversion")).alias("end_state"))
+    return rows.select("uid", F.inline(F.when(F.col("closes"), F.array(hop, end)).otherwise(F.array(hop)))).where("end_state IS NOT NULL")
+
+
+def _hops_by_hour(touches: DataFrame, order: int) -> DataFrame:
+    """The same hops for users with very many touches.
+
     Touches are put in order per user and hour, so a user with a large share of them is spread over many tasks.
     What the hours before contribute are their last few channels, carried on by a window over one row per hour.
     """
-    touches = resolved_touches(touchpoints)
     known = touches.where(F.col("channel").isNotNull()).withColumn("hour", F.date_trunc("hour", "time"))
     hour = Window.partitionBy("uid", "hour").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_FIELDS])
     before = F.array_compact(F.array(*[F.lag("channel", back).over(hour) for back in range(order, 0, -1)]))
