@@ -73,6 +73,11 @@ def test_following_contexts_moves_each_touch_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_comparing_orders_reads_stored_counts_and_not_the_touches(spark):
+    losses = X.order_losses(X.context_hops(touches(spark), 2), F.col("uid") == "busy", most=2)
+    assert "uid" not in losses._jdf.queryExecution().executedPlan().toString()
+
+
 def test_credit_of_busy_users_touches_equals_that_of_others(spark):
     log = touches(spark).withColumn("conversion", F.when(F.col("conversion").isNotNull(), 1))
     whole, pieces = (sorted(map(tuple, C.touch_credits(log, busy=busy).collect()), key=lambda r: (str(r[0]), r[1])) for busy in (1000, 10))

@@ -20,6 +20,7 @@ from touchcredit.functions.channels import CONVERSION, NULL_STATE, START
 from touchcredit.operators.journeys import (
     BUSY_TOUCHES, ORDER_FIELDS, busy_apart, journey_summary, order_key, resolved_touches, terminal_state,
 )
+from touchcredit.session import settle
 
 # The solver runs inside Python workers; shipped by value it needs numpy and pandas there, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -142,7 +143,8 @@ def order_losses(hops: DataFrame, held_out: Column, most: int) -> DataFrame:
     ``hops`` are those of ``context_hops`` of that order; rows where ``held_out`` is true test, all others train.  A context's
     prediction leans on that of the next shorter one, the more the more different states follow it.
     """
-    counts = (hops.groupBy("context", "end_state").agg(F.count_if(held_out).alias("tested"), F.count_if(~held_out).alias("trained")))
+    # Every order reads the counts several times, so they are stored; else the touches would be put in order again each time.
+    counts = settle(hops.groupBy("context", "end_state").agg(F.count_if(held_out).alias("tested"), F.count_if(~held_out).alias("trained")))
     states = counts.agg(F.countDistinct("end_state").alias("states"))
     rows = counts.where("tested > 0").join(F.broadcast(states)).withColumn("p", 1 / F.col("states"))
     losses = []
