@@ -78,6 +78,18 @@ def test_comparing_orders_reads_stored_counts_and_not_the_touches(spark):
     assert "uid" not in losses._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("flag", ["conversion", "0", "NULL"])
+def test_lookback_hops_of_busy_users_equal_those_of_others(spark, flag):
+    log = touches(spark).selectExpr("uid", "time", "interaction", "channel", f"CAST({flag} AS INT) AS conversion")
+    whole = rows(C.window_hops(log, days=1))
+    assert whole and rows(C.window_hops(log, days=1, busy=10)) == whole
+
+
+def test_lookback_hops_move_each_touch_once(spark):
+    plan = C.window_hops(touches(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # the other one moves counts
+
+
 def test_credit_of_busy_users_touches_equals_that_of_others(spark):
     log = touches(spark).withColumn("conversion", F.when(F.col("conversion").isNotNull(), 1))
     whole, pieces = (sorted(map(tuple, C.touch_credits(log, busy=busy).collect()), key=lambda r: (str(r[0]), r[1])) for busy in (1000, 10))
