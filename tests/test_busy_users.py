@@ -1,6 +1,7 @@
 """Journeys of users with very many touches are put together from pieces, and are the same as any other's."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from touchcredit.operators import contexts as X
 from touchcredit.operators import credit as C
 from touchcredit.operators import journeys as J
 from touchcredit.operators import markov as M
+from touchcredit.plans import jobs
+from touchcredit.session import fresh_folder
+from touchcredit.sources.catalog import TableStore
+from touchcredit.sources.tables import TOUCHPOINT_SCHEMA, conform
 
 DAY = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
@@ -107,3 +112,12 @@ def test_partitions_hold_few_touches_and_whole_users(spark, monkeypatch):
     log = spark.range(400).selectExpr("CAST(id % 100 AS STRING) AS uid")
     parts = J.busy_apart(log, ["uid"], 50)[1].groupBy("uid", F.spark_partition_id().alias("part")).count().collect()
     assert len(parts) == 100 and len({r.part for r in parts}) > 20
+
+
+def test_stored_journeys_are_built_in_ranges_of_few_touches(spark, monkeypatch):
+    monkeypatch.setattr(J, "TASK_TOUCHES", 10)
+    log = conform(spark.range(400).selectExpr("CAST(id % 200 AS STRING) AS uid", "CAST(NULL AS TIMESTAMP) AS time", "'impression' AS interaction",
+                                              "'Search' AS channel", "0 AS conversion"), TOUCHPOINT_SCHEMA)
+    store = TableStore.open(spark, fresh_folder(spark, "test-ranges"), f"t_{uuid.uuid4().hex[:8]}")
+    assert jobs.build_gold_journeys(store, log).count() == 200
+    assert len(store.files(jobs.GOLD_JOURNEYS)) > 20
